@@ -8,14 +8,11 @@ folder under the session's shared work folder.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from seriesmatch.functions.dates import stamp_day
+from seriesmatch.functions.text import canonical_title
 from seriesmatch.operators import clean
 from seriesmatch.operators.calendar import DEFAULT_CALENDAR
 from seriesmatch.operators.fill import align, backward_fill, forward_fill
@@ -209,19 +206,6 @@ def price_precision_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-@pandas_udf("string")
-def _canonical_title(titles: pd.Series) -> pd.Series:
-    """NFC form, outer white space removed, spaces as underscores, first letter upper-cased."""
-
-    def canon(t):
-        if t is None:
-            return None
-        t = unicodedata.normalize("NFC", t).strip().replace(" ", "_")
-        return t[:1].upper() + t[1:]
-
-    return titles.map(canon)
-
-
 def variant_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page keys whose canonical spelling is shared with another key.
 
@@ -231,7 +215,7 @@ def variant_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_key = read_pageviews(spark, tables_dir).where(F.col("article").isNotNull()).groupBy("article").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    keyed = per_key.withColumn("canonical", _canonical_title("article"))
+    keyed = per_key.withColumn("canonical", canonical_title("article"))
     w = Window.partitionBy("canonical")
     return keyed.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") > 1).select(
         "article", "canonical", "rows"
