@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriesmatch.functions.dates import stamp_day
+from seriesmatch.functions.dates import quote_day, stamp_day
 from seriesmatch.functions.text import canonical_title
 from seriesmatch.operators import clean
 from seriesmatch.operators.calendar import DEFAULT_CALENDAR
 from seriesmatch.operators.fill import align, backward_fill, forward_fill
 from seriesmatch.operators.calendar import grid
-from seriesmatch.operators.selection import first_keys, keep_keys, market_filter
+from seriesmatch.operators.selection import first_keys, keep_keys, market_filter, top_keys
 from seriesmatch.plans import preparation as prep
 from seriesmatch.sources import storage
 from seriesmatch.sources.tables import read_pageviews, read_quotes
@@ -231,3 +231,64 @@ def approx_distinct_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("article").isNotNull() & F.col("day").isNotNull() & (F.col("views") > 0)
     )
     return rows.groupBy("day").agg(F.approx_count_distinct("article", rsd=0.01).alias("pages_est"))
+
+
+def approx_most_viewed_articles(spark: SparkSession, tables_dir: str, n: int = prep.N_SERIES) -> DataFrame:
+    """The ``n`` most viewed pages, deduplicating only the rows of pages that can qualify.
+
+    Exact totals need every row deduplicated (a shuffle of the whole table).
+    Instead, an upper bound per page -- the total with repeats counted,
+    combined map-side -- prunes the pages: the ``n`` pages with the largest
+    bounds get exact totals, the smallest of those is a lower bound on the
+    ``n``-th largest exact total, and only pages whose bound reaches it can
+    be in the answer. Only their rows are deduplicated. The totals returned
+    are exact, well inside the allowed error.
+    """
+    cal = DEFAULT_CALENDAR
+    raw = read_pageviews(spark, tables_dir).where(F.col("article").isNotNull())
+    dated = raw.select("article", cal.position(stamp_day("stamp")).alias("rn"), "views").where(cal.in_window("rn"))
+    upper = dated.groupBy("article").agg(
+        F.coalesce(F.sum(F.when(F.col("views") >= 0, F.col("views"))), F.lit(0)).alias("upper")
+    )
+    first = top_keys(upper, "article", "upper", n).select("article")
+    exact_first = prep.view_totals(keep_keys(raw, first, "article"), cal)
+    bound = exact_first.agg(F.count(F.lit(1)).alias("c"), F.min("total").alias("m")).first()
+    floor = bound["m"] if bound["c"] >= n else 0
+    candidates = upper.where(F.col("upper") >= F.lit(floor)).select("article")
+    exact = prep.view_totals(raw.join(candidates, "article", "left_semi"), cal)
+    return top_keys(exact, "article", "total", n).select("article", F.col("total").alias("total_est"))
+
+
+def quote_late_lines(spark: SparkSession, tables_dir: str, max_behind: int = 3) -> DataFrame:
+    """Quote lines delivered more than ``max_behind`` trading days behind earlier deliveries.
+
+    Arrival order is the table's row order. For each line, the latest day
+    delivered before it is a running maximum: per input split a running
+    window, shifted by the maxima of all earlier splits (one row per split).
+    Trading days are the distinct valid days of the table, numbered in order.
+
+    Columns: stock, quote_date, price, volume, day, latest_before (the latest
+    day already delivered), days_behind (trading days between the two).
+    """
+    parsed = read_quotes(spark, tables_dir).select(
+        "*", quote_day("quote_date").alias("day"),
+        F.spark_partition_id().alias("_split"), F.monotonically_increasing_id().alias("_pos"),
+    )
+    split_max = parsed.groupBy("_split").agg(F.max("day").alias("_m"))
+    earlier = split_max.select(
+        "_split",
+        F.max("_m").over(Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    within = Window.partitionBy("_split").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    lines = parsed.withColumn("_run", F.max("day").over(within)).join(F.broadcast(earlier), "_split")
+    lines = lines.withColumn("latest_before", F.greatest("_run", "_before"))
+    days = parsed.select("day").where(F.col("day").isNotNull()).distinct()
+    numbered = days.select("day", F.row_number().over(Window.orderBy("day")).alias("_i"))
+    late = (
+        lines.join(F.broadcast(numbered), "day")
+        .join(F.broadcast(numbered.select(F.col("day").alias("latest_before"), F.col("_i").alias("_j"))),
+              "latest_before")
+        .withColumn("days_behind", (F.col("_j") - F.col("_i")).cast("int"))
+        .where(F.col("days_behind") > max_behind)
+    )
+    return late.select("stock", "quote_date", "price", "volume", "day", "latest_before", "days_behind")
