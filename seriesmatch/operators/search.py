@@ -56,47 +56,52 @@ def choose_blocks(n_candidates: int, n_targets: int, parallelism: int, cand_bloc
 
 
 def _tile_rows(targets: DataFrame, candidates: DataFrame, tkey: str, tvec: str, ckey: str, cvec: str,
-               nb: int, tb: int, singles: bool = False) -> DataFrame:
+               nb: int, tb: int, singles: bool = False, changed_col: str | None = None) -> DataFrame:
     """Rows ``tile, role, key, vec``: every series copied into each tile that needs it.
 
     With ``singles`` a tile is one candidate block against one target block
     (candidates scored alone); otherwise a tile is a pair of candidate
     blocks ``ba <= bb`` against one target block.
     """
+    flag = (lambda: F.col(changed_col).cast("boolean")) if changed_col else (lambda: F.lit(False))
+    targets = targets.withColumn("_changed", flag())
+    candidates = candidates.withColumn("_changed", flag())
     if singles:
         t = targets.select(
-            F.col(tkey).cast("string").alias("key"), F.col(tvec).alias("vec"),
+            F.col(tkey).cast("string").alias("key"), F.col(tvec).alias("vec"), "_changed",
             F.pmod(F.xxhash64(F.col(tkey)), F.lit(tb)).alias("tblock"),
             F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("cb"),
         ).select((F.col("cb") * tb + F.col("tblock")).cast("long").alias("tile"),
-                 F.lit(ROLE_TARGET).alias("role"), "key", "vec")
+                 F.lit(ROLE_TARGET).alias("role"), "key", "vec", "_changed")
         c = candidates.select(
-            F.col(ckey).cast("string").alias("key"), F.col(cvec).alias("vec"),
+            F.col(ckey).cast("string").alias("key"), F.col(cvec).alias("vec"), "_changed",
             F.pmod(F.xxhash64(F.col(ckey)), F.lit(nb)).alias("cb"),
             F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("tblock"),
         ).select((F.col("cb") * tb + F.col("tblock")).cast("long").alias("tile"),
-                 F.lit(ROLE_BOTH).alias("role"), "key", "vec")
+                 F.lit(ROLE_BOTH).alias("role"), "key", "vec", "_changed")
         return t.unionByName(c)
     t = targets.select(
-        F.col(tkey).cast("string").alias("key"), F.col(tvec).alias("vec"),
+        F.col(tkey).cast("string").alias("key"), F.col(tvec).alias("vec"), "_changed",
         F.pmod(F.xxhash64(F.col(tkey)), F.lit(tb)).alias("tblock"),
     )
-    t = t.select("key", "vec", "tblock", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("ba"))
-    t = t.select("key", "vec", "tblock", "ba", F.explode(F.sequence(F.col("ba"), F.lit(nb - 1))).alias("bb"))
+    t = t.select("key", "vec", "_changed", "tblock", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("ba"))
+    t = t.select("key", "vec", "_changed", "tblock", "ba",
+                 F.explode(F.sequence(F.col("ba"), F.lit(nb - 1))).alias("bb"))
     t = t.select(
         ((F.col("ba") * nb + F.col("bb")) * tb + F.col("tblock")).cast("long").alias("tile"),
-        F.lit(ROLE_TARGET).alias("role"), "key", "vec",
+        F.lit(ROLE_TARGET).alias("role"), "key", "vec", "_changed",
     )
     c = candidates.select(
-        F.col(ckey).cast("string").alias("key"), F.col(cvec).alias("vec"),
+        F.col(ckey).cast("string").alias("key"), F.col(cvec).alias("vec"), "_changed",
         F.pmod(F.xxhash64(F.col(ckey)), F.lit(nb)).alias("cb"),
     )
-    c = c.select("key", "vec", "cb", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("other"))
-    c = c.select("key", "vec", "cb", "other", F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("tblock"))
+    c = c.select("key", "vec", "_changed", "cb", F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("other"))
+    c = c.select("key", "vec", "_changed", "cb", "other",
+                 F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("tblock"))
     lo, hi = F.least("cb", "other"), F.greatest("cb", "other")
     role = (F.when(F.col("cb") == F.col("other"), F.lit(ROLE_BOTH))
             .when(F.col("cb") < F.col("other"), F.lit(ROLE_A)).otherwise(F.lit(ROLE_B)))
-    c = c.select(((lo * nb + hi) * tb + F.col("tblock")).cast("long").alias("tile"), role.alias("role"), "key", "vec")
+    c = c.select(((lo * nb + hi) * tb + F.col("tblock")).cast("long").alias("tile"), role.alias("role"), "key", "vec", "_changed")
     return t.unionByName(c)
 
 
@@ -123,19 +128,22 @@ def tiled_scores(spark: SparkSession, targets: DataFrame, candidates: DataFrame,
                  emit: Emit, *, tkey: str = "key", tvec: str = "vector", ckey: str = "key",
                  cvec: str = "vector", cand_block: int = 128, target_block: int = 1024,
                  blocks: tuple[int, int] | None = None, funcs: dict | None = None,
-                 singles: bool = False) -> DataFrame:
+                 singles: bool = False, changed_col: str | None = None) -> DataFrame:
     """Run the tile kernel over all (target, candidate pair) triples.
 
     ``targets`` and ``candidates`` hold one usable vector per key. The
     result's shape follows ``emit`` (see ``tile_kernel.Emit``); callers
     merge per-tile outputs (counts, top lists) with ordinary aggregations.
+    With ``changed_col`` (a boolean column of both inputs) and
+    ``emit.extra["changed_only"]``, only triples involving a changed series
+    are emitted and tiles without one are skipped.
     """
     combines = tuple(combines)
     if blocks is None:
         n_c, n_t = candidates.count(), targets.count()
         blocks = choose_blocks(n_c, n_t, spark.sparkContext.defaultParallelism, cand_block, target_block)
     nb, tb = blocks
-    rows = _tile_rows(targets, candidates, tkey, tvec, ckey, cvec, nb, tb, singles)
+    rows = _tile_rows(targets, candidates, tkey, tvec, ckey, cvec, nb, tb, singles, changed_col)
     if singles:
         emit = Emit(emit.mode, emit.taus, emit.k, {**emit.extra, "singles": True})
     schema = _out_schema(emit, combines)

@@ -120,6 +120,15 @@ def score_tile(pdf: pd.DataFrame, combines: tuple[str, ...], emit: Emit,
     if A.shape[1] != X.shape[1] or B.shape[1] != X.shape[1]:
         raise ValueError("vectors of different lengths")
 
+    changed_only = bool(emit.extra.get("changed_only"))
+    if changed_only:
+        flags = pdf["_changed"].to_numpy(dtype=bool) if "_changed" in pdf else np.zeros(len(pdf), dtype=bool)
+        xchg = flags[role == ROLE_TARGET]
+        achg = a_rows["_changed"].to_numpy(dtype=bool)
+        bchg = b_rows["_changed"].to_numpy(dtype=bool)
+        if not (xchg.any() or achg.any() or bchg.any()):
+            return _empty(emit, combines)
+
     xu = _unit_rows(X)
     gram = None
     if "avg" in combines and A.min() >= 0 and B.min() >= 0:
@@ -134,7 +143,8 @@ def score_tile(pdf: pd.DataFrame, combines: tuple[str, ...], emit: Emit,
         swap = ka > kb
         y1 = np.where(swap, kb, ka)
         y2 = np.where(swap, ka, kb)
-        sink.add(y1, y2, scores)
+        mask = (xchg[:, None] | (achg[ii] | bchg[jj])[None, :]) if changed_only else None
+        sink.add(y1, y2, scores, mask)
     return sink.result()
 
 
@@ -152,7 +162,7 @@ class _Sink:
         self.largest = {c: np.array([]) for c in self.combines}
         self.tcounts = None
 
-    def add(self, y1, y2, scores: dict[str, np.ndarray]):
+    def add(self, y1, y2, scores: dict[str, np.ndarray], mask: np.ndarray | None = None):
         mode = self.emit.mode
         if mode in ("threshold", "all"):
             if mode == "threshold":
@@ -160,6 +170,8 @@ class _Sink:
                 for c, tau in zip(self.combines, self.emit.taus):
                     with np.errstate(invalid="ignore"):
                         hit |= scores[c] > tau
+                if mask is not None:
+                    hit &= mask
                 xi, pj = np.nonzero(hit)
             else:
                 nx, npair = scores[self.combines[0]].shape
