@@ -51,12 +51,20 @@ class Calendar:
         return F.date_add(F.lit(self.origin), r)
 
     def in_window(self, rn: Column | str) -> Column:
-        r = F.col(rn) if isinstance(rn, str) else rn
-        return r.between(1, self.n)
+        return within(rn, 1, self.n)
 
     def in_padded(self, rn: Column | str) -> Column:
-        r = F.col(rn) if isinstance(rn, str) else rn
-        return r.between(self.first, self.last)
+        return within(rn, self.first, self.last)
+
+
+def within(value: Column | str, lo: int, hi: int) -> Column:
+    """``lo <= value <= hi`` for an integer column, referencing it once.
+
+    ``between`` expands to two comparisons that each re-evaluate the
+    operand; when the operand is a parsed date that doubles the parsing.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    return F.abs(v.cast("long") * 2 - (lo + hi)) <= (hi - lo)
 
 
 DEFAULT_CALENDAR = Calendar()

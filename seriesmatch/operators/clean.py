@@ -147,6 +147,29 @@ def pageview_conflicts(raw: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- daily observations
 
+# Distinct stamps are bounded by the hours of the data plus malformed
+# spellings; above this many the stamp lookup is joined without broadcast.
+MAX_BROADCAST_STAMPS = 2_000_000
+
+
+def stamp_days(raw: DataFrame) -> DataFrame:
+    """``stamp, day``: each distinct stamp parsed once.
+
+    Parsing a stamp costs far more than looking it up, and a table of
+    hourly rows repeats each stamp many times, so jobs parse the distinct
+    stamps and join the result back. The lookup is broadcast after its size
+    is checked.
+    """
+    stamps = raw.select("stamp").distinct().select("stamp", stamp_day("stamp").alias("day"))
+    return F.broadcast(stamps) if stamps.count() <= MAX_BROADCAST_STAMPS else stamps
+
+
+def with_stamp_day(raw: DataFrame) -> DataFrame:
+    """``raw`` plus the parsed ``day`` of its stamp (NULL when malformed or NULL)."""
+    lookup = stamp_days(raw).withColumnRenamed("stamp", "_stamp")
+    return raw.join(lookup, raw["stamp"] == lookup["_stamp"], "left").drop("_stamp")
+
+
 def daily_prices(raw: DataFrame) -> DataFrame:
     """One observed price per stock and day: the largest non-null price.
 
@@ -169,9 +192,9 @@ def daily_views(raw: DataFrame) -> DataFrame:
     its shuffle, so a page counted on every shard every hour sends one
     partial row per map task and day.
     """
-    rows = dedupe_pageviews(raw).select(
-        "article", stamp_day("stamp").alias("day"), "views"
-    ).where(F.col("article").isNotNull() & F.col("day").isNotNull())
+    rows = with_stamp_day(dedupe_pageviews(raw)).select("article", "day", "views").where(
+        F.col("article").isNotNull() & F.col("day").isNotNull()
+    )
     return rows.groupBy("article", "day").agg(
         F.coalesce(F.sum(F.when(F.col("views") >= 0, F.col("views"))), F.lit(0)).cast("bigint").alias("views"),
         F.count(F.lit(1)).alias("rows"),

@@ -105,6 +105,13 @@ def _tile_rows(targets: DataFrame, candidates: DataFrame, tkey: str, tvec: str,
     return t.unionByName(c)
 
 
+def _counts(candidates: DataFrame, targets: DataFrame) -> tuple[int, int]:
+    """Row counts of both inputs in one job."""
+    both = candidates.select(F.lit(1).alias("side")).unionByName(targets.select(F.lit(0).alias("side")))
+    got = {r["side"]: r["n"] for r in both.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return got.get(1, 0), got.get(0, 0)
+
+
 def _out_schema(emit: Emit, combines: Sequence[str]) -> T.StructType:
     if emit.mode in ("threshold", "all"):
         fields = [T.StructField(n, T.StringType()) for n in ("x", "y1", "y2")]
@@ -140,7 +147,7 @@ def tiled_scores(spark: SparkSession, targets: DataFrame, candidates: DataFrame,
     """
     combines = tuple(combines)
     if blocks is None:
-        n_c, n_t = candidates.count(), targets.count()
+        n_c, n_t = _counts(candidates, targets)
         blocks = choose_blocks(n_c, n_t, spark.sparkContext.defaultParallelism, cand_block, target_block)
     nb, tb = blocks
     rows = _tile_rows(targets, candidates, tkey, tvec, ckey, cvec, nb, tb, singles, changed_col)

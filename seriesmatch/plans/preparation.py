@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seriesmatch.functions.dates import stamp_day
 from seriesmatch.operators.calendar import DEFAULT_CALENDAR, Calendar, grid
-from seriesmatch.operators.clean import dedupe_pageviews, dedupe_quotes, parse_quotes
+from seriesmatch.operators.clean import dedupe_pageviews, dedupe_quotes, parse_quotes, with_stamp_day
 from seriesmatch.operators.fill import interpolate
 from seriesmatch.operators.selection import first_keys, keep_keys, market_filter, top_keys
 from seriesmatch.sources import storage
@@ -80,7 +79,7 @@ def interpolated_prices(raw_quotes: DataFrame, cal: Calendar = DEFAULT_CALENDAR)
 def daily_view_points(raw_views: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """``article, rn, views`` on positions 1..n from distinct rows (no zero rows)."""
     rows = dedupe_pageviews(raw_views).where(F.col("article").isNotNull())
-    rows = rows.select("article", cal.position(stamp_day("stamp")).alias("rn"), "views")
+    rows = with_stamp_day(rows).select("article", cal.position("day").alias("rn"), "views")
     rows = rows.where(cal.in_window("rn"))
     return rows.groupBy("article", "rn").agg(
         F.coalesce(F.sum(F.when(F.col("views") >= 0, F.col("views"))), F.lit(0)).cast("bigint").alias("views")
