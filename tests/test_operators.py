@@ -289,3 +289,12 @@ def test_parquet_scans_are_pruned(spark, data_dir):
     df = raw_reports.market_quotes(spark, os.path.join(data_dir, "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "StringContains(stock,Nordam_USA-Big500)" in plan.replace(" ", "")
+
+
+def test_search_plan_has_no_cartesian_or_broadcast_of_vectors(spark, data_dir):
+    from seriesmatch.plans import searches
+    df = searches.avg_pair_search(spark, os.path.join(data_dir, "sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert "BroadcastExchange" not in plan
+    assert "FlatMapGroupsInPandas" in plan or "FlatMapGroupsInArrow" in plan
