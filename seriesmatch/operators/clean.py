@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmatch.functions.dates import quote_day, stamp_day, stamp_hour
+from seriesmatch.sources.storage import ensure_checkpoint_dir
 
 
 # --------------------------------------------------------------------- parse
@@ -22,14 +23,11 @@ def parse_quotes(raw: DataFrame) -> DataFrame:
 
 
 def parse_pageviews(raw: DataFrame) -> DataFrame:
-    """``article, day, hour, views, shard``: one row per input row, the stamp split."""
-    return raw.select(
-        "article",
-        stamp_day("stamp").alias("day"),
-        stamp_hour("stamp").alias("hour"),
-        "views",
-        "shard",
-    )
+    """``article, day, hour, views, shard``: one row per input row, the stamp split.
+
+    Each distinct stamp is parsed once and looked up (see ``stamp_days``).
+    """
+    return with_stamp_day(raw, hour=True).select("article", "day", "hour", "views", "shard")
 
 
 # -------------------------------------------------------------------- dedupe
@@ -97,10 +95,25 @@ def quote_quarantine(raw: DataFrame) -> DataFrame:
 
 def pageview_quarantine(raw: DataFrame) -> DataFrame:
     """Failing page-view rows as delivered, each with its first failing reason."""
-    return (
-        raw.select("article", "stamp", "views", "shard", pageview_reason(raw).alias("reason"))
-        .where(F.col("reason").isNotNull())
+    return _reasons(raw, pageview_reason(raw)).where(F.col("reason").isNotNull())
+
+
+def pageview_quarantine_looked_up(raw: DataFrame) -> DataFrame:
+    """``pageview_quarantine`` with each distinct stamp parsed once (for large tables)."""
+    dated = with_stamp_day(raw)
+    reason = _first_reason(
+        [
+            (F.col("article").isNull(), "no_article"),
+            (F.col("day").isNull(), "bad_stamp"),
+            (F.col("views").isNull(), "no_views"),
+            (F.col("views") < 0, "bad_views"),
+        ]
     )
+    return _reasons(dated, reason).where(F.col("reason").isNotNull())
+
+
+def _reasons(df: DataFrame, reason: Column) -> DataFrame:
+    return df.select("article", "stamp", "views", "shard", reason.alias("reason"))
 
 
 def valid_quotes(raw: DataFrame) -> DataFrame:
@@ -153,21 +166,32 @@ MAX_BROADCAST_STAMPS = 2_000_000
 
 
 def stamp_days(raw: DataFrame) -> DataFrame:
-    """``stamp, day``: each distinct stamp parsed once.
+    """``stamp, day``: each distinct stamp of ``raw`` parsed once.
 
     Parsing a stamp costs far more than looking it up, and a table of
     hourly rows repeats each stamp many times, so jobs parse the distinct
-    stamps and join the result back. The lookup is broadcast after its size
-    is checked.
+    stamps and join the result back. The small lookup is checkpointed to
+    the shared checkpoint folder: that cuts its lineage, so the optimizer
+    cannot re-derive the parse and push it back onto every row, and gives
+    its exact size for the broadcast decision.
     """
-    stamps = raw.select("stamp").distinct().select("stamp", stamp_day("stamp").alias("day"))
+    ensure_checkpoint_dir(raw.sparkSession)
+    stamps = raw.select("stamp").where(F.col("stamp").isNotNull()).distinct()
+    stamps = stamps.select("stamp", stamp_day("stamp").alias("day"), stamp_hour("stamp").alias("hour"))
+    stamps = stamps.checkpoint(eager=True)
     return F.broadcast(stamps) if stamps.count() <= MAX_BROADCAST_STAMPS else stamps
 
 
-def with_stamp_day(raw: DataFrame) -> DataFrame:
-    """``raw`` plus the parsed ``day`` of its stamp (NULL when malformed or NULL)."""
-    lookup = stamp_days(raw).withColumnRenamed("stamp", "_stamp")
-    return raw.join(lookup, raw["stamp"] == lookup["_stamp"], "left").drop("_stamp")
+def with_stamp_day(rows: DataFrame, stamps_from: DataFrame | None = None, hour: bool = False) -> DataFrame:
+    """``rows`` plus the parsed ``day`` (and ``hour``) of its stamp, NULL when malformed or NULL.
+
+    ``stamps_from`` (default ``rows``) is the table whose stamps are parsed;
+    pass the raw scan so the lookup reads a single column of it.
+    """
+    lookup = stamp_days(rows if stamps_from is None else stamps_from).withColumnRenamed("stamp", "_stamp")
+    if not hour:
+        lookup = lookup.drop("hour")
+    return rows.join(lookup, rows["stamp"] == lookup["_stamp"], "left").drop("_stamp")
 
 
 def daily_prices(raw: DataFrame) -> DataFrame:
@@ -192,7 +216,7 @@ def daily_views(raw: DataFrame) -> DataFrame:
     its shuffle, so a page counted on every shard every hour sends one
     partial row per map task and day.
     """
-    rows = with_stamp_day(dedupe_pageviews(raw)).select("article", "day", "views").where(
+    rows = with_stamp_day(dedupe_pageviews(raw), raw).select("article", "day", "views").where(
         F.col("article").isNotNull() & F.col("day").isNotNull()
     )
     return rows.groupBy("article", "day").agg(

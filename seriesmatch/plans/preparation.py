@@ -79,7 +79,7 @@ def interpolated_prices(raw_quotes: DataFrame, cal: Calendar = DEFAULT_CALENDAR)
 def daily_view_points(raw_views: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """``article, rn, views`` on positions 1..n from distinct rows (no zero rows)."""
     rows = dedupe_pageviews(raw_views).where(F.col("article").isNotNull())
-    rows = with_stamp_day(rows).select("article", cal.position("day").alias("rn"), "views")
+    rows = with_stamp_day(rows, raw_views).select("article", cal.position("day").alias("rn"), "views")
     rows = rows.where(cal.in_window("rn"))
     return rows.groupBy("article", "rn").agg(
         F.coalesce(F.sum(F.when(F.col("views") >= 0, F.col("views"))), F.lit(0)).cast("bigint").alias("views")

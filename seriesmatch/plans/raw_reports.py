@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriesmatch.functions.dates import quote_day, stamp_day
+from seriesmatch.functions.dates import quote_day
 from seriesmatch.functions.text import canonical_title
 from seriesmatch.operators import clean
 from seriesmatch.operators.calendar import DEFAULT_CALENDAR
@@ -83,7 +83,7 @@ def quote_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pageview_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing page-view rows with reasons, written to the quarantine folder and read back."""
     path = storage.output_dir(spark, "quarantine", tables_dir, "pageviews")
-    storage.write_parquet(clean.pageview_quarantine(read_pageviews(spark, tables_dir)), path)
+    storage.write_parquet(clean.pageview_quarantine_looked_up(read_pageviews(spark, tables_dir)), path)
     return spark.read.parquet(path)
 
 
@@ -227,7 +227,7 @@ def variant_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, an HyperLogLog++ estimate of the pages with views (1% relative s.d.)."""
     v = read_pageviews(spark, tables_dir)
-    rows = v.select("article", stamp_day("stamp").alias("day"), "views").where(
+    rows = clean.with_stamp_day(v).select("article", "day", "views").where(
         F.col("article").isNotNull() & F.col("day").isNotNull() & (F.col("views") > 0)
     )
     return rows.groupBy("day").agg(F.approx_count_distinct("article", rsd=0.01).alias("pages_est"))
@@ -246,7 +246,8 @@ def approx_most_viewed_articles(spark: SparkSession, tables_dir: str, n: int = p
     """
     cal = DEFAULT_CALENDAR
     raw = read_pageviews(spark, tables_dir).where(F.col("article").isNotNull())
-    dated = raw.select("article", cal.position(stamp_day("stamp")).alias("rn"), "views").where(cal.in_window("rn"))
+    dated = clean.with_stamp_day(raw).select("article", cal.position("day").alias("rn"), "views").where(
+        cal.in_window("rn"))
     upper = dated.groupBy("article").agg(
         F.coalesce(F.sum(F.when(F.col("views") >= 0, F.col("views"))), F.lit(0)).alias("upper")
     )

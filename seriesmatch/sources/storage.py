@@ -48,6 +48,14 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the shared work folder; returns it."""
+    root = work_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
+    return root
+
+
 def output_dir(spark: SparkSession, job: str, inputs: str, *parts: str) -> str:
     """Deterministic output folder for ``job`` run over the input folder ``inputs``."""
     tag = hashlib.sha1(os.path.abspath(inputs).encode("utf-8")).hexdigest()[:12]
