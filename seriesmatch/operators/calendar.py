@@ -19,16 +19,21 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Calendar:
-    """``n`` consecutive days ending at ``end``, padded by ``pad`` days each side."""
+    """``n`` positions ``step`` days apart ending at ``end``, padded by ``pad`` positions each side.
+
+    Offsets are counted in steps, so the anchor stays at position ``n``
+    whatever the step.
+    """
 
     end: dt.date = dt.date(2020, 12, 31)
     n: int = 1000
     pad: int = 6
+    step: int = 1
 
     @property
     def origin(self) -> dt.date:
-        """The day at position 0, so that position ``rn`` is ``origin + rn``."""
-        return self.end - dt.timedelta(days=self.n)
+        """The day at position 0, so that position ``rn`` is ``origin + rn * step``."""
+        return self.end - dt.timedelta(days=self.n * self.step)
 
     @property
     def first(self) -> int:
@@ -41,14 +46,17 @@ class Calendar:
         return self.n + self.pad
 
     def position(self, day: Column | str) -> Column:
-        """Calendar position of a date column (any day, padded or not)."""
+        """Calendar position of a date column; NULL for a day between two positions."""
         d = F.col(day) if isinstance(day, str) else day
-        return F.datediff(d, F.lit(self.origin)).cast("int")
+        offset = F.datediff(d, F.lit(self.origin))
+        if self.step == 1:
+            return offset.cast("int")
+        return F.when(F.pmod(offset, F.lit(self.step)) == 0, F.floor(offset / self.step).cast("int"))
 
     def day(self, rn: Column | str) -> Column:
         """Date of a position column."""
         r = F.col(rn) if isinstance(rn, str) else rn
-        return F.date_add(F.lit(self.origin), r)
+        return F.date_add(F.lit(self.origin), r * self.step if self.step != 1 else r)
 
     def in_window(self, rn: Column | str) -> Column:
         return within(rn, 1, self.n)

@@ -194,6 +194,24 @@ def with_stamp_day(rows: DataFrame, stamps_from: DataFrame | None = None, hour:
     return rows.join(lookup, rows["stamp"] == lookup["_stamp"], "left").drop("_stamp")
 
 
+REDUCERS = {"max": F.max, "min": F.min, "avg": F.avg}
+
+
+def reduce_observations(obs: DataFrame, keys: list[str], value: str, on_duplicate: str = "max") -> DataFrame:
+    """One non-null value per ``keys``: equal values collapse, different ones are reduced.
+
+    ``on_duplicate`` names the reducer (``max``, ``min``, ``avg``) or is
+    ``"error"``, which fails the job when a key holds two different values.
+    """
+    v = obs.where(F.col(value).isNotNull())
+    if on_duplicate == "error":
+        agg = F.when(F.count_distinct(value) <= 1, F.max(value)).otherwise(
+            F.raise_error(F.lit(f"conflicting values of {value} for one key")))
+    else:
+        agg = REDUCERS[on_duplicate](value)
+    return v.groupBy(*keys).agg(agg.alias(value))
+
+
 def daily_prices(raw: DataFrame) -> DataFrame:
     """One observed price per stock and day: the largest non-null price.
 

@@ -298,3 +298,39 @@ def test_search_plan_has_no_cartesian_or_broadcast_of_vectors(spark, data_dir):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "BroadcastExchange" not in plan
     assert "FlatMapGroupsInPandas" in plan or "FlatMapGroupsInArrow" in plan
+
+
+def test_weekly_calendar_counts_offsets_in_steps(spark):
+    cal = Calendar(end=dt.date(2020, 12, 31), n=10, pad=1, step=7)
+    g = {r["rn"]: r["day"] for r in grid(spark.createDataFrame([("k",)], "key string"), "key", cal).collect()}
+    assert g[10] == dt.date(2020, 12, 31) and g[9] == dt.date(2020, 12, 24) and g[0] == dt.date(2020, 10, 22)
+    df = spark.createDataFrame([(dt.date(2020, 12, 24),), (dt.date(2020, 12, 25),)], "d date")
+    assert [r["p"] for r in df.select(cal.position("d").alias("p")).collect()] == [9, None]
+
+
+def test_duplicate_observations_policy(spark):
+    from seriesmatch.operators.clean import reduce_observations
+    obs = spark.createDataFrame([("k", 1, 5.0), ("k", 1, 5.0), ("k", 2, 3.0), ("k", 2, 4.0), ("k", 3, None)],
+                                "key string, rn int, v double")
+    assert rows(reduce_observations(obs, ["key", "rn"], "v"), "rn", "v") == [(1, 5.0), (2, 4.0)]
+    assert rows(reduce_observations(obs, ["key", "rn"], "v", "min"), "rn", "v") == [(1, 5.0), (2, 3.0)]
+    same = obs.where("rn = 1")
+    assert rows(reduce_observations(same, ["key", "rn"], "v", "error"), "rn", "v") == [(1, 5.0)]
+    with pytest.raises(Exception):
+        reduce_observations(obs, ["key", "rn"], "v", "error").collect()
+
+
+def test_raw_csv_exports_read_with_fixed_schema(spark):
+    from seriesmatch.sources.raw_csv import read_price_csv, read_view_csv
+    folder = tempfile.mkdtemp(prefix="raw-csv-")
+    # Made-up export lines, including a malformed number and a quoted key with a comma.
+    with open(os.path.join(folder, "prices.csv"), "w", encoding="utf-8") as f:
+        f.write('Nordam_USA-Big500_Acme,12/30/2020,10.5,1200\n"Nordam_USA-Big500_A, B & C",1/2/2020,abc,7\n')
+    with open(os.path.join(folder, "views.csv"), "w", encoding="utf-8") as f:
+        f.write("article,timestamp,views\nAcme,2020123000,42\nAcme,2020123113,1.5\n")
+    prices = read_price_csv(spark, os.path.join(folder, "prices.csv")).collect()
+    assert [(r["stock"], r["quote_date"], r["price"]) for r in prices] == [
+        ("Nordam_USA-Big500_Acme", "12/30/2020", 10.5), ("Nordam_USA-Big500_A, B & C", "1/2/2020", None)]
+    views = read_view_csv(spark, os.path.join(folder, "views.csv")).collect()
+    assert [(r["article"], r["stamp"], r["views"], r["shard"]) for r in views] == [
+        ("Acme", "2020123000", 42, None), ("Acme", "2020123113", None, None)]
