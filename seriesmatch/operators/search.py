@@ -231,6 +231,45 @@ def kth_largest_scores(spark: SparkSession, targets: DataFrame, candidates: Data
     )
 
 
+# ------------------------------------------------------------ SQL surface
+
+class PairTileScorer:
+    """SQL table function: score the rows of one tile (``role, key, vec``).
+
+    Called as ``series_pair_tiles(agg, tau, TABLE(rows) PARTITION BY tile)``;
+    the rows of a tile are gathered in ``eval`` and scored with the tile
+    kernel in ``terminate``, yielding ``x, y1, y2, cos_sim`` above ``tau``.
+    """
+
+    def __init__(self):
+        self.rows: list[tuple] = []
+        self.agg = "avg"
+        self.tau = 0.0
+
+    def eval(self, agg: str, tau: float, row):
+        self.agg, self.tau = agg, float(tau)
+        self.rows.append((int(row["role"]), row["key"], row["vec"]))
+
+    def terminate(self):
+        import pandas as pd
+
+        if not self.rows:
+            return
+        pdf = pd.DataFrame(self.rows, columns=["role", "key", "vec"])
+        out = score_tile(pdf, (self.agg,), Emit("threshold", taus=(self.tau,)))
+        for x, y1, y2, s in out.itertuples(index=False, name=None):
+            yield x, y1, y2, float(s)
+
+
+def register_sql_search(spark: SparkSession) -> str:
+    """Register ``series_pair_tiles`` (see ``PairTileScorer``) for SQL text."""
+    from pyspark.sql.functions import udtf
+
+    fn = udtf(PairTileScorer, returnType="x: string, y1: string, y2: string, cos_sim: double")
+    spark.udtf.register("series_pair_tiles", fn)
+    return "series_pair_tiles"
+
+
 # ------------------------------------------------------- expression strategy
 
 def expression_scores(targets: DataFrame, candidates: DataFrame, agg="avg", *, tkey: str = "key",

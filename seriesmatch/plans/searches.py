@@ -143,49 +143,75 @@ def approx_match_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- SQL form
 
-PAIR_SEARCH_SQL = """
-WITH
+# Usable series of both tables, as SQL over the delivered tables.
+_USABLE_SQL = """
 sp AS (SELECT DISTINCT stock, rn, price FROM stock_points WHERE stock IS NOT NULL AND rn BETWEEN 1 AND 1000),
 ap AS (SELECT DISTINCT article, rn, CAST(views AS DOUBLE) AS views FROM article_points
        WHERE article IS NOT NULL AND rn BETWEEN 1 AND 1000),
 targets AS (
-  SELECT stock AS x, v, series_norm(v) AS nv, pmod(xxhash64(stock), {tblocks}) AS tblock
-  FROM (SELECT stock, transform(array_sort(collect_list(struct(rn, price))), p -> p.price) AS v
-        FROM sp GROUP BY stock
-        HAVING count(*) = 1000 AND count(DISTINCT rn) = 1000 AND count(price) = 1000
-           AND NOT bool_or(isnan(price)))),
+  SELECT stock AS x, transform(array_sort(collect_list(struct(rn, price))), p -> p.price) AS v
+  FROM sp GROUP BY stock
+  HAVING count(*) = 1000 AND count(DISTINCT rn) = 1000 AND count(price) = 1000 AND NOT bool_or(isnan(price))),
 cands AS (
-  SELECT article, v, pmod(xxhash64(article), {cblocks}) AS cblock
-  FROM (SELECT article, transform(array_sort(collect_list(struct(rn, views))), p -> p.views) AS v
-        FROM ap GROUP BY article
-        HAVING count(*) = 1000 AND count(DISTINCT rn) = 1000 AND count(views) = 1000
-           AND NOT bool_or(isnan(views)))),
-cands_out AS (SELECT c.*, other FROM cands c LATERAL VIEW explode(sequence(0, {cblocks} - 1)) o AS other),
+  SELECT article, transform(array_sort(collect_list(struct(rn, views))), p -> p.views) AS v
+  FROM ap GROUP BY article
+  HAVING count(*) = 1000 AND count(DISTINCT rn) = 1000 AND count(views) = 1000 AND NOT bool_or(isnan(views)))"""
+
+# The search with the registered vector functions: pairs combined once,
+# norms computed once, every triple scored by series_cosine. Candidates
+# and targets are hash-blocked so that both joins are equi-joins.
+PAIR_SEARCH_SQL = """
+WITH""" + _USABLE_SQL + """,
+blocked_targets AS (SELECT x, v, series_norm(v) AS nv, pmod(xxhash64(x), {tblocks}) AS tblock FROM targets),
+blocked_cands AS (SELECT article, v, pmod(xxhash64(article), {cblocks}) AS cblock FROM cands),
+cands_out AS (SELECT c.*, other FROM blocked_cands c LATERAL VIEW explode(sequence(0, {cblocks} - 1)) o AS other),
 pairs AS (
   SELECT l.article AS y1, r.article AS y2, {combine}(l.v, r.v) AS v
-  FROM cands_out l JOIN cands r ON r.cblock = l.other
+  FROM cands_out l JOIN blocked_cands r ON r.cblock = l.other
   WHERE l.article < r.article),
 scored_pairs AS (SELECT y1, y2, v, series_norm(v) AS nv, tblock
                  FROM pairs LATERAL VIEW explode(sequence(0, {tblocks} - 1)) b AS tblock)
 SELECT x, y1, y2, cos_sim FROM (
   SELECT t.x, p.y1, p.y2, series_cosine(t.v, p.v, t.nv, p.nv) AS cos_sim
-  FROM scored_pairs p JOIN targets t ON t.tblock = p.tblock)
+  FROM scored_pairs p JOIN blocked_targets t ON t.tblock = p.tblock)
 WHERE cos_sim > {tau}
 """
 
+# The same search through the tiled SQL table function: SQL builds the tile
+# rows (each series copied into the tiles that need it) and series_pair_tiles
+# scores each tile with matrix products.
+TILED_PAIR_SEARCH_SQL = """
+WITH""" + _USABLE_SQL + """,
+tile_rows AS (
+  SELECT CAST(((ba * {nb} + bb) * {tb} + pmod(xxhash64(x), {tb})) AS BIGINT) AS tile, 0 AS role, x AS key, v AS vec
+  FROM targets LATERAL VIEW explode(sequence(0, {nb} - 1)) a AS ba LATERAL VIEW explode(sequence(ba, {nb} - 1)) b AS bb
+  UNION ALL
+  SELECT CAST(((least(cb, o) * {nb} + greatest(cb, o)) * {tb} + tb_) AS BIGINT) AS tile,
+         CASE WHEN cb = o THEN 3 WHEN cb < o THEN 1 ELSE 2 END AS role, article AS key, v AS vec
+  FROM (SELECT article, v, pmod(xxhash64(article), {nb}) AS cb FROM cands)
+  LATERAL VIEW explode(sequence(0, {nb} - 1)) oo AS o LATERAL VIEW explode(sequence(0, {tb} - 1)) tt AS tb_)
+SELECT x, y1, y2, cos_sim FROM series_pair_tiles('{agg}', {tau}, TABLE(tile_rows) PARTITION BY tile)
+"""
+
 
-def sql_pair_search(spark: SparkSession, tables_dir: str, combine: str = "series_min", tau: float = 0.997,
-                    cblocks: int = 8, tblocks: int = 8) -> DataFrame:
-    """The minimum-combiner search posed as SQL text with the registered vector functions.
+def sql_pair_search(spark: SparkSession, tables_dir: str, agg: str = "min", tau: float = 0.997,
+                    tiled: bool = True, nb: int = 8, tb: int = 1) -> DataFrame:
+    """The minimum-combiner search posed as SQL text over the two delivered tables.
 
-    Candidates and targets are hash-blocked so that both joins are
-    equi-joins; the SQL functions reject vectors of different lengths.
+    Registers the vector SQL functions (``series_min/max/avg/norm/cosine``,
+    which reject vectors of different lengths) and the tiled table function
+    ``series_pair_tiles``. By default the SQL scores through the table
+    function; ``tiled=False`` scores every triple with ``series_cosine``,
+    which is exact too but interprets each element, so it suits small inputs.
     """
     register_sql_functions(spark)
     read_stock_points(spark, tables_dir).createOrReplaceTempView("stock_points")
     read_article_points(spark, tables_dir).createOrReplaceTempView("article_points")
-    return spark.sql(PAIR_SEARCH_SQL.format(combine=combine, tau=repr(float(tau)), cblocks=cblocks,
-                                            tblocks=tblocks))
+    if not tiled:
+        return spark.sql(PAIR_SEARCH_SQL.format(combine=f"series_{agg}", tau=repr(float(tau)), cblocks=nb,
+                                                tblocks=max(tb, 8)))
+    S.register_sql_search(spark)
+    return spark.sql(TILED_PAIR_SEARCH_SQL.format(agg=agg, tau=repr(float(tau)), nb=nb, tb=tb))
 
 
 # ---------------------------------------------------------- from raw data

@@ -334,3 +334,13 @@ def test_raw_csv_exports_read_with_fixed_schema(spark):
     views = read_view_csv(spark, os.path.join(folder, "views.csv")).collect()
     assert [(r["article"], r["stamp"], r["views"], r["shard"]) for r in views] == [
         ("Acme", "2020123000", 42, None), ("Acme", "2020123113", None, None)]
+
+
+def test_sql_forms_agree(spark, data_dir):
+    from seriesmatch.plans import searches
+    tables = os.path.join(data_dir, "sf0.01")
+    tiled = {(r["x"], r["y1"], r["y2"]): r["cos_sim"] for r in searches.sql_pair_search(spark, tables, tau=0.9).collect()}
+    plain = {(r["x"], r["y1"], r["y2"]): r["cos_sim"]
+             for r in searches.sql_pair_search(spark, tables, tau=0.9, tiled=False).collect()}
+    assert len(tiled) > 0 and set(tiled) == set(plain)
+    assert all(abs(tiled[k] - plain[k]) < 1e-12 for k in tiled)
