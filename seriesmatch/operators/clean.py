@@ -47,8 +47,17 @@ def dedupe_quotes(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_pageviews(raw: DataFrame) -> DataFrame:
-    """Distinct raw page-view rows, compared as delivered."""
-    return dedupe(raw.select("article", "stamp", "views", "shard"))
+    """Distinct raw page-view rows, compared as delivered.
+
+    Redeliveries are rare (about one row in a hundred), so a map-side
+    partial de-duplication would build a hash table of nearly every row only
+    to remove almost nothing. The rows are hash-partitioned on all four
+    columns first -- one shuffle, which also spreads a page counted on every
+    shard -- and the distinct runs after it, where that partitioning
+    already satisfies it.
+    """
+    cols = ["article", "stamp", "views", "shard"]
+    return raw.select(*cols).repartition(*cols).distinct()
 
 
 # ---------------------------------------------------------------- quarantine
