@@ -265,7 +265,8 @@ def register_sql_search(spark: SparkSession) -> str:
     """Register ``series_pair_tiles`` (see ``PairTileScorer``) for SQL text."""
     from pyspark.sql.functions import udtf
 
-    fn = udtf(PairTileScorer, returnType="x: string, y1: string, y2: string, cos_sim: double")
+    # Arrow carries the tile rows to Python in batches rather than row by row.
+    fn = udtf(PairTileScorer, returnType="x: string, y1: string, y2: string, cos_sim: double", useArrow=True)
     spark.udtf.register("series_pair_tiles", fn)
     return "series_pair_tiles"
 
