@@ -344,3 +344,20 @@ def test_sql_forms_agree(spark, data_dir):
              for r in searches.sql_pair_search(spark, tables, tau=0.9, tiled=False).collect()}
     assert len(tiled) > 0 and set(tiled) == set(plain)
     assert all(abs(tiled[k] - plain[k]) < 1e-12 for k in tiled)
+
+
+def test_any_two_series_function_can_combine(spark):
+    rng = np.random.default_rng(11)
+    targets = _random_vectors(spark, "t", 5, 8, rng)
+    cands = _random_vectors(spark, "c", 7, 8, rng)
+    geo = {"geo": lambda a, b: np.sqrt(a * b)}
+    got = S.pair_search(spark, _vectors(spark, targets), _vectors(spark, cands), "geo", 0.5, funcs=geo)
+    got = {(r["x"], r["y1"], r["y2"]): r["cos_sim"] for r in got.collect()}
+    want = {}
+    for (y1, a), (y2, b) in itertools.combinations(sorted(cands.items()), 2):
+        v = np.sqrt(np.array(a) * np.array(b))
+        for x, xv in targets.items():
+            den = np.linalg.norm(xv) * np.linalg.norm(v)
+            if den > 0 and float(np.array(xv) @ v / den) > 0.5:
+                want[(x, y1, y2)] = float(np.array(xv) @ v / den)
+    assert set(got) == set(want) and len(want) > 0
