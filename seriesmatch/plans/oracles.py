@@ -258,6 +258,11 @@ DEDUPE_QUOTES = f"SELECT DISTINCT stock, {_QDAY} AS day, price, volume FROM quot
 
 DEDUPE_PAGEVIEWS = "SELECT DISTINCT article, stamp, views, shard FROM pageviews"
 
+VALID_DISTINCT_QUOTES = f"""
+SELECT DISTINCT stock, day, price, volume
+FROM (SELECT stock, {_QDAY} AS day, price, volume FROM quotes)
+WHERE stock IS NOT NULL AND day IS NOT NULL AND price IS NOT NULL AND price > 0 AND NOT isnan(price)"""
+
 QUOTE_CONFLICTS = f"""
 SELECT stock, day, count(DISTINCT price) AS prices, count(*) AS lines, min(price) AS low, max(price) AS high
 FROM (SELECT stock, {_QDAY} AS day, price FROM quotes)
