@@ -39,6 +39,6 @@ def stamp_hour(text: Column | str) -> Column:
 def stamp_day(text: Column | str) -> Column:
     """Date part of a ``yyyyMMddHH`` stamp; NULL unless the whole stamp is valid."""
     t = _col(text)
-    # 0 <= hour <= 23, written with one reference to the parsed hour.
+    # 0 <= hour <= 23, written so the parsed hour is evaluated once.
     well_formed = t.rlike(STAMP_PATTERN) & (F.abs(F.substring(t, 9, 2).try_cast("int") * 2 - 23) <= 23)
     return F.when(well_formed, F.try_to_date(F.substring(t, 1, 8), "yyyyMMdd"))

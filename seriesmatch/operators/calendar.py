@@ -25,6 +25,8 @@ class Calendar:
     whatever the step.
     """
 
+    # The workload's calendar: 1,000 daily positions ending 2020-12-31, with
+    # 6 extra days each side as interpolation anchors.
     end: dt.date = dt.date(2020, 12, 31)
     n: int = 1000
     pad: int = 6

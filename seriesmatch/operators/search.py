@@ -17,7 +17,7 @@ The work is cubic (|X| |Y|^2 / 2 dot products), so two strategies exist:
   numerous enough to occupy the cluster.
 * **Expression**. Pairs, combined vectors and scores as built-in Spark
   expressions (``zip_with`` / ``aggregate``). Any Column combiner works; it
-  is the readable reference the tiled strategy is tested against, and the
+  is the readable baseline the tiled strategy is tested against, and the
   form the SQL surface uses.
 """
 
