@@ -386,6 +386,14 @@ ARTICLE_MATCH_COUNTS = f"""WITH m AS ({AVG_PAIR_SEARCH}),
 sides AS (SELECT x, y1 AS article FROM m UNION ALL SELECT x, y2 AS article FROM m)
 SELECT article, count(*) AS matches, count(DISTINCT x) AS stocks FROM sides GROUP BY article"""
 
+MARKET_MATCH_COUNTS = f"""WITH m AS ({AVG_PAIR_SEARCH}),
+keyed AS (SELECT CASE WHEN len(string_split(x, '_')) >= 3
+                      THEN string_split(x, '_')[1] || '_' || string_split(x, '_')[2] END AS market, * FROM m),
+sides AS (SELECT market, x, y1 AS page FROM keyed UNION ALL SELECT market, x, y2 AS page FROM keyed)
+SELECT market, CAST(count(*) / 2 AS BIGINT) AS matches, count(DISTINCT x) AS stocks,
+       count(DISTINCT page) AS pages
+FROM sides GROUP BY market"""
+
 _ALL_SCORES = f"""WITH {USABLE_STOCKS}, {USABLE_ARTICLES},
 {_pairs('avg')}, {_pairs('min')}, {_pairs('max')},
 {_scores('avg')}, {_scores('min')}, {_scores('max')},
@@ -481,6 +489,7 @@ def oracle_queries() -> dict[str, str]:
         "top_k_pairs_per_target": TOP_K_PAIRS_PER_TARGET,
         "match_summary_per_target": MATCH_SUMMARY_PER_TARGET,
         "article_match_counts": ARTICLE_MATCH_COUNTS,
+        "market_match_counts": MARKET_MATCH_COUNTS,
         "threshold_sweep": THRESHOLD_SWEEP,
         "tune_threshold_for_k": TUNE_THRESHOLD_FOR_K,
     }

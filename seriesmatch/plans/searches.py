@@ -110,6 +110,20 @@ def article_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def market_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market (the stock key's text before its second underscore): average-search
+    matches, stocks with a match and distinct pages involved."""
+    m = avg_pair_search(spark, tables_dir)
+    parts = F.split(F.col("x"), "_", 3)
+    market = F.when(F.size(parts) >= 3, F.concat_ws("_", parts[0], parts[1]))
+    sides = m.select(market.alias("market"), "x", F.explode(F.array("y1", "y2")).alias("page"))
+    return sides.groupBy("market").agg(
+        (F.count(F.lit(1)) / 2).cast("bigint").alias("matches"),
+        F.count_distinct("x").alias("stocks"),
+        F.count_distinct("page").alias("pages"),
+    )
+
+
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match counts for every combiner and a ladder of thresholds, in one pass over all triples."""
     t, c = _inputs(spark, tables_dir)
