@@ -251,6 +251,9 @@ def approx_most_viewed_articles(spark: SparkSession, tables_dir: str, n: int = p
     upper = dated.groupBy("article").agg(
         F.coalesce(F.sum(F.when(F.col("views") >= 0, F.col("views"))), F.lit(0)).alias("upper")
     )
+    # One row per page, used twice below: computed once and checkpointed.
+    storage.ensure_checkpoint_dir(spark)
+    upper = upper.checkpoint(eager=True)
     first = top_keys(upper, "article", "upper", n).select("article")
     exact_first = prep.view_totals(keep_keys(raw, first, "article"), cal)
     bound = exact_first.agg(F.count(F.lit(1)).alias("c"), F.min("total").alias("m")).first()

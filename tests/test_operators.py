@@ -361,3 +361,22 @@ def test_any_two_series_function_can_combine(spark):
             if den > 0 and float(np.array(xv) @ v / den) > 0.5:
                 want[(x, y1, y2)] = float(np.array(xv) @ v / den)
     assert set(got) == set(want) and len(want) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pruned_top_pages_equal_exact(spark, data_dir, scale):
+    from seriesmatch.plans import raw_reports
+    tables = os.path.join(data_dir, scale)
+    exact = {r["article"]: r["total"] for r in raw_reports.most_viewed_articles(spark, tables).collect()}
+    pruned = {r["article"]: r["total_est"] for r in raw_reports.approx_most_viewed_articles(spark, tables).collect()}
+    assert pruned == exact
+
+
+def test_pruned_top_pages_with_a_small_n(spark, data_dir):
+    from seriesmatch.plans import preparation, raw_reports
+    from seriesmatch.sources.tables import read_pageviews
+    tables = os.path.join(data_dir, "sf0.01")
+    exact = {r["article"]: r["total"] for r in preparation.most_viewed(read_pageviews(spark, tables), 7).collect()}
+    pruned = {r["article"]: r["total_est"]
+              for r in raw_reports.approx_most_viewed_articles(spark, tables, n=7).collect()}
+    assert pruned == exact and len(exact) == 7
