@@ -380,3 +380,14 @@ def test_pruned_top_pages_with_a_small_n(spark, data_dir):
     pruned = {r["article"]: r["total_est"]
               for r in raw_reports.approx_most_viewed_articles(spark, tables, n=7).collect()}
     assert pruned == exact and len(exact) == 7
+
+
+def test_empty_sides_give_empty_results(spark):
+    none = spark.createDataFrame([], "key string, vector array<double>")
+    cands = _vectors(spark, CANDS)
+    assert S.pair_search(spark, none, cands, "avg", -1.0).count() == 0
+    assert S.pair_search(spark, _vectors(spark, TARGETS), none, "max", -1.0).count() == 0
+    counts = S.threshold_counts(spark, none, cands, ["avg"], [0.5]).collect()
+    assert [(r["agg"], r["tau"], r["matches"]) for r in counts] == [("avg", 0.5, 0)]
+    kth = S.kth_largest_scores(spark, _vectors(spark, TARGETS), cands, ["min"], 100).collect()
+    assert [(r["agg"], r["k"], r["tau"]) for r in kth] == [("min", 100, None)]
