@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmatch.llm import length_packing, near_dedup, token_files
+from seriesmatch.llm import decontamination, length_packing, main_text, near_dedup, token_files, url_rules
+from seriesmatch.llm import toxicity as toxicity_model
 from seriesmatch.llm.workspace import new_folder, read_corpus
 
+# Verdicts by host and start of the path.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: 3-word shingles, 85 % alike."""
@@ -24,3 +28,30 @@ def token_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_folder(spark, "token-files")
     token_files.write_token_files(read_corpus(spark, tables_dir, "documents"), path, end_id=2)
     return token_files.token_checksums(token_files.read_token_files(spark, path))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats 13-word passages of the benchmark."""
+    found = decontamination.contamination(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, by a model fitted on four fifths of the labels."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    model = toxicity_model.train_toxicity(docs, read_corpus(spark, tables_dir, "labels"))
+    return toxicity_model.toxicity_scores(docs, model).select(
+        "doc_id", toxicity_model.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.extract_main_text(read_corpus(spark, tables_dir, "pages"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked."""
+    pages = read_corpus(spark, tables_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_rules.judge_urls(pages, rules, url_rules.page_links(pages))
