@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmatch.llm import decontamination, length_packing, main_text, near_dedup, token_files, url_rules
+from seriesmatch.llm import (
+    decontamination,
+    length_packing,
+    license_scan,
+    main_text,
+    near_dedup,
+    secret_scan,
+    text_fingerprints,
+    token_files,
+    url_rules,
+)
 from seriesmatch.llm import toxicity as toxicity_model
 from seriesmatch.llm.workspace import new_folder, read_corpus
 
@@ -55,3 +65,18 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_corpus(spark, tables_dir, "pages")
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return url_rules.judge_urls(pages, rules, url_rules.page_links(pages))
+
+
+def fingerprint_resistance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, and how alike they stay."""
+    return text_fingerprints.edit_resistance(read_corpus(spark, tables_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate secret in the documents, with its score."""
+    return secret_scan.scan_secrets(read_corpus(spark, tables_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices of every document."""
+    return license_scan.scan_licenses(read_corpus(spark, tables_dir, "documents"))
