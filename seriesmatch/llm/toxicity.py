@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from seriesmatch.llm.words import PUNCTUATION, chunks, word_hashes
 
 # Documents that a model is fitted on, at most.
-TOXIC_SAMPLE = 3_000
-UNLABELLED_SAMPLE = 9_000
+TOXIC_SAMPLE = 2_000
+UNLABELLED_SAMPLE = 6_000
 # Words and word beginnings that a model weighs, at most, and toxic documents that must have each.
-FEATURES = 1_500
+FEATURES = 1_000
 LEAST_DOCUMENTS = 4
 # Pull of all weights toward 0, shared out among the toxic documents: few of them allow small weights only.
 PENALTY = 0.3
@@ -33,8 +33,9 @@ _PREFIXES = (4, 5, 6)
 
 @dataclass
 class ToxicityModel:
-    """A weight for each hashed word or word beginning, most of them 0."""
+    """Weights of some hashed words and word beginnings; all others weigh nothing."""
 
+    slots: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -62,6 +63,7 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+@np.errstate(over="ignore")
 def fit(present: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model with the least non-negative risk.
 
@@ -70,7 +72,7 @@ def fit(present: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 400,
     """
     positive, unlabelled = present[toxic], present[~toxic]
     penalty = PENALTY / len(positive)
-    weights, moments, squares = np.zeros((3, present.shape[1] + 1))
+    weights, moments, squares = np.zeros((3, present.shape[1] + 1), np.float32)
     weights[-1] = np.log(prior / (1 - prior))
     for step in range(1, steps + 1):
         p = positive @ weights[:-1] + weights[-1]
@@ -78,7 +80,7 @@ def fit(present: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 400,
         # Risk of calling unlabelled documents toxic, without the part that toxic ones cause.
         clean = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
         on_p = -prior / (1 + np.exp(p)) / len(p)
-        on_u = np.zeros(len(u))
+        on_u = np.zeros(len(u), np.float32)
         if clean >= 0:
             on_u = 1 / (1 + np.exp(-u)) / len(u)
             on_p -= prior / (1 + np.exp(-p)) / len(p)
@@ -102,40 +104,39 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     some = F.xxhash64("doc_id")
     sample = training.where("toxic = 1").select("doc_id").orderBy(some, "doc_id").limit(TOXIC_SAMPLE).withColumn("toxic", F.lit(True)) \
         .union(docs.select("doc_id").where(~held_out(F.col("doc_id"))).orderBy(some, "doc_id").limit(UNLABELLED_SAMPLE).withColumn("toxic", F.lit(False)))
-    # At most 12,000 numbers.
+    # At most 8,000 numbers.
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text") \
         .mapInArrow(_slots, "toxic boolean, slots array<int>").toArrow().combine_chunks()
     toxic = np.array(rows.column("toxic").to_pylist(), dtype=bool)
-    weights = np.zeros(_SLOTS, np.float32)
     if not toxic.any() or toxic.all() or prior >= 1:
-        return ToxicityModel(weights, -np.inf if not toxic.any() else np.inf)
-    lists = rows.column("slots").combine_chunks()
-    if isinstance(lists, pa.ChunkedArray):
-        lists = pa.concat_arrays(lists.chunks)
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.inf if toxic.any() else -np.inf)
+    lists = rows.column("slots")
+    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
     slots = lists.flatten().to_numpy()
-    row = np.repeat(np.arange(len(toxic)), np.diff(lists.offsets.to_numpy()))
+    row = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
     in_toxic = np.bincount(slots[toxic[row]], minlength=_SLOTS)
-    in_others = np.bincount(slots[~toxic[row]], minlength=_SLOTS)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        evidence = in_toxic * np.log(in_toxic / toxic.sum() / ((in_toxic + in_others) / len(toxic)))
-    telling = np.where((in_toxic >= LEAST_DOCUMENTS) & (evidence >= LEAST_EVIDENCE), evidence, 0)
-    chosen = np.sort(np.argsort(-telling, kind="stable")[:FEATURES])
-    chosen = chosen[telling[chosen] > 0]
-    at = np.minimum(np.searchsorted(chosen, slots), max(len(chosen) - 1, 0))
-    known = chosen[at] == slots if len(chosen) else np.zeros(len(slots), bool)
+    chosen = np.flatnonzero(in_toxic >= LEAST_DOCUMENTS)
+    in_toxic, in_all = in_toxic[chosen], np.bincount(slots, minlength=_SLOTS)[chosen]
+    evidence = in_toxic * np.log(in_toxic / toxic.sum() / (in_all / len(toxic)))
+    best = np.argsort(-evidence, kind="stable")[:FEATURES]
+    chosen = chosen[best[evidence[best] >= LEAST_EVIDENCE]]
+    column = np.full(_SLOTS, -1, np.int16)
+    column[chosen] = np.arange(len(chosen))
+    at = column[slots]
     present = np.zeros((len(toxic), len(chosen)), np.float32)
-    present[row[known], at[known]] = 1
-    weights[chosen], bias = fit(present, toxic, min(max(prior, 1e-4), 1 - 1e-4))
-    return ToxicityModel(weights, bias)
+    present[row[at >= 0], at[at >= 0]] = 1
+    return ToxicityModel(chosen, *fit(present, toxic, min(max(prior, 1e-4), 1 - 1e-4)))
 
 
 def _scores(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    weights = np.zeros(_SLOTS, np.float32)
+    weights[model.slots] = model.weights
     for batch in batches:
         for start, stop in chunks(batch.column(1)):
             text, slot = _features(batch.column(1).slice(start, stop - start))
-            weighty = model.weights[slot] != 0
+            weighty = weights[slot] != 0
             pairs = np.unique(text[weighty] * _SLOTS + slot[weighty])
-            total = np.bincount(pairs // _SLOTS, model.weights[pairs % _SLOTS], minlength=stop - start) + model.bias
+            total = np.bincount(pairs // _SLOTS, weights[pairs % _SLOTS], minlength=stop - start) + model.bias
             with np.errstate(over="ignore"):
                 scores = 1 / (1 + np.exp(-total))
             yield pa.record_batch([batch.column(0).slice(start, stop - start).cast(pa.int64()), pa.array(scores)], names=["doc_id", "score"])
