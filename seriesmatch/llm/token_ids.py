@@ -34,8 +34,13 @@ class WordEncoder:
         # A special token that stands between words encoded in one call.
         self._mark, self._mark_id = next(
             (token.content, number) for number, token in sorted(self._tokenizer.get_added_tokens_decoder().items()))
+        # If case and a space before a closing comma or full stop make no difference, fewer words are distinct.
+        self._alike = self._plain("Ab, c") == self._plain("ab , c")
         self._forget()
 
+    def _plain(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids = np.zeros(0, np.int32)
@@ -54,7 +59,7 @@ class WordEncoder:
             ids.append(np.delete(found, cuts))
             ends.append(ends[-1][-1] + np.append(cuts - np.arange(len(cuts)), len(found) - len(cuts)))
         for word in marked:
-            found = self._tokenizer.encode(word, add_special_tokens=False).ids
+            found = self._plain(word)
             ids.append(np.asarray(found, np.int32))
             ends.append(ends[-1][-1:] + len(found))
         for word in plain + marked:
@@ -63,7 +68,12 @@ class WordEncoder:
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of each word of all texts, and the offsets of each text's words."""
-        lists = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        texts = texts.cast(pa.string()).fill_null("")
+        if self._alike:
+            lower = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([.,])(\s)", r"\1 \2\3")
+            # Special tokens keep their case.
+            texts = pc.if_else(pc.match_substring(lower, self._mark[:2]), texts, lower)
+        lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if len(self._known) > KEPT_WORDS:
