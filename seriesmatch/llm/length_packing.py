@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmatch.llm.token_ids import WordEncoder, read_tokenizer
+from seriesmatch.llm.token_ids import encoder, read_tokenizer
 from seriesmatch.llm.words import chunks
 from seriesmatch.llm.workspace import saved
 
@@ -18,12 +18,12 @@ SLICE_ROWS = 100_000
 
 
 def _counted(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(tokenizer_json)
+    words = encoder(tokenizer_json)
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1)
         for start, stop in chunks(texts):
             yield pa.record_batch([ids.slice(start, stop - start).cast(pa.int64()),
-                                   pa.array(encoder.counts(texts.slice(start, stop - start)))], names=["doc_id", "n_tokens"])
+                                   pa.array(words.counts(texts.slice(start, stop - start)))], names=["doc_id", "n_tokens"])
 
 
 def token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

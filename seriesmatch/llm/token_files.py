@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriesmatch.llm.token_ids import WordEncoder, read_tokenizer
+from seriesmatch.llm.token_ids import encoder, read_tokenizer
 from seriesmatch.llm.words import chunks
 
 FILE_SCHEMA = "doc_id long, file_start long, n_tokens long, tokens array<int>"
@@ -30,11 +30,11 @@ FILE_OPTIONS = {
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, before = WordEncoder(tokenizer_json), 0
+    words, before = encoder(tokenizer_json), 0
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1)
         for start, stop in chunks(texts):
-            tokens, offsets = encoder.encode(texts.slice(start, stop - start), end_id)
+            tokens, offsets = words.encode(texts.slice(start, stop - start), end_id)
             yield pa.record_batch([
                 ids.slice(start, stop - start).cast(pa.int64()), pa.array(before + offsets[:-1]), pa.array(np.diff(offsets)),
                 pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(tokens)),
@@ -65,7 +65,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # Part files are numbered in the order of their ranges.
     in_order = Window.orderBy(F.length("file"), "file")
     totals = sizes.select("file", (F.sum("size").over(in_order) - F.col("size")).alias("before"))
-    return files.join(totals, "file").select(
+    return files.join(F.broadcast(totals), "file").select(
         "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "tokens")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,12 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> WordEncoder:
+    """The worker's encoder; it keeps the words of earlier tasks."""
+    return WordEncoder(tokenizer_json)
+
+
 class WordEncoder:
     """Encodes columns of texts with a tokenizer that drops white space and never joins over it.
 
