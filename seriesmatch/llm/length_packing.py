@@ -21,7 +21,7 @@ def _counted(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator
     words = encoder(tokenizer_json)
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1)
-        for start, stop in chunks(texts):
+        for start, stop in chunks(texts, 4 << 20):
             yield pa.record_batch([ids.slice(start, stop - start).cast(pa.int64()),
                                    pa.array(words.counts(texts.slice(start, stop - start)))], names=["doc_id", "n_tokens"])
 

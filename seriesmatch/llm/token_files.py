@@ -33,7 +33,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int
     words, before = encoder(tokenizer_json), 0
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1)
-        for start, stop in chunks(texts):
+        for start, stop in chunks(texts, 4 << 20):
             tokens, offsets = words.encode(texts.slice(start, stop - start), end_id)
             yield pa.record_batch([
                 ids.slice(start, stop - start).cast(pa.int64()), pa.array(before + offsets[:-1]), pa.array(np.diff(offsets)),

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words whose ids a worker keeps; beyond that it starts anew, so its memory stays bounded.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 900_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -85,11 +85,13 @@ class WordEncoder:
         distinct = words.dictionary.to_pylist()
         if len(self._known) > KEPT_WORDS:
             self._forget()
-        if new := [word for word in distinct if word not in self._known]:
-            self._learn(new)
-        known = np.fromiter((self._known[word] for word in distinct), np.int64, len(distinct))
+        known = list(map(self._known.get, distinct))
+        if new := [at for at, number in enumerate(known) if number is None]:
+            self._learn([distinct[at] for at in new])
+            for at in new:
+                known[at] = self._known[distinct[at]]
         offsets = lists.offsets.to_numpy().astype(np.int64)
-        return known[words.indices.to_numpy()] if len(words) else np.zeros(0, np.int64), offsets - offsets[0]
+        return np.array(known, np.int64)[words.indices.to_numpy()] if len(words) else np.zeros(0, np.int64), offsets - offsets[0]
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """How many ids each text has."""

@@ -53,12 +53,12 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most CHUNK_ROWS texts and about CHUNK_BYTES bytes; a longer text comes alone."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most CHUNK_ROWS texts and about ``size`` bytes; a longer text comes alone."""
     _, ends = _bytes_of(texts)
     start = 0
     while start < len(texts):
-        stop = int(np.searchsorted(ends, ends[start] + CHUNK_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(ends, ends[start] + size, side="right")) - 1
         stop = min(max(stop, start + 1), start + CHUNK_ROWS, len(texts))
         yield start, stop
         start = stop
