@@ -8,11 +8,14 @@ used (with the first reason that applies) and list keys whose rows disagree.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmatch.functions.dates import quote_day, stamp_day, stamp_hour
-from seriesmatch.sources.storage import ensure_checkpoint_dir
+from seriesmatch.operators.calendar import Calendar
+from seriesmatch.sources.storage import save_table
 
 
 # --------------------------------------------------------------------- parse
@@ -169,26 +172,40 @@ def pageview_conflicts(raw: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- daily observations
 
-# Distinct stamps are bounded by the hours of the data plus malformed
-# spellings; above this many the stamp lookup is joined without broadcast.
-MAX_BROADCAST_STAMPS = 2_000_000
-
-
 def stamp_days(raw: DataFrame) -> DataFrame:
-    """``stamp, day``: each distinct stamp of ``raw`` parsed once.
+    """``stamp, day, hour``: each distinct stamp of ``raw`` parsed once.
 
     Parsing a stamp costs far more than looking it up, and a table of
     hourly rows repeats each stamp many times, so jobs parse the distinct
-    stamps and join the result back. The small lookup is checkpointed to
-    the shared checkpoint folder: that cuts its lineage, so the optimizer
-    cannot re-derive the parse and push it back onto every row, and gives
-    its exact size for the broadcast decision.
+    stamps and join the result back. The lookup is saved: its lineage is cut,
+    so the optimizer cannot push the parse back onto every row, and it knows
+    the table's size when it chooses the join.
     """
-    ensure_checkpoint_dir(raw.sparkSession)
     stamps = raw.select("stamp").where(F.col("stamp").isNotNull()).distinct()
-    stamps = stamps.select("stamp", stamp_day("stamp").alias("day"), stamp_hour("stamp").alias("hour"))
-    stamps = stamps.checkpoint(eager=True)
-    return F.broadcast(stamps) if stamps.count() <= MAX_BROADCAST_STAMPS else stamps
+    return save_table(stamps.select("stamp", stamp_day("stamp").alias("day"), stamp_hour("stamp").alias("hour")), "stamps")
+
+
+def window_rows(raw: DataFrame, cal: Calendar) -> DataFrame:
+    """Rows of ``raw`` stamped on a position of ``cal``'s window, without a look at any other row.
+
+    The range of valid stamps is pushed into the scan.
+    """
+    return raw.where(F.col("stamp").between(*(day.strftime("%Y%m%d") + hour for day, hour in (
+        (cal.origin + dt.timedelta(days=cal.step), "00"), (cal.end, "23")))))
+
+
+def with_position(rows: DataFrame, cal: Calendar) -> DataFrame:
+    """Rows with a valid stamp in ``cal``'s window, plus their position ``rn``.
+
+    The window's valid stamps are generated, 24 for each position, so no stamp
+    is parsed and the table joined is as small as the calendar.
+    """
+    hours = rows.sparkSession.range(24 * cal.n)
+    position = F.floor(F.col("id") / 24).cast("int") + 1
+    stamps = hours.select(
+        F.concat(F.date_format(cal.day(position), "yyyyMMdd"), F.lpad((F.col("id") % 24).cast("string"), 2, "0")).alias("stamp"),
+        position.alias("rn"))
+    return rows.join(F.broadcast(stamps), "stamp")
 
 
 def with_stamp_day(rows: DataFrame, stamps_from: DataFrame | None = None, hour: bool = False) -> DataFrame:

@@ -26,7 +26,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,11 @@ def choose_blocks(n_candidates: int, n_targets: int, parallelism: int, cand_bloc
     return nb, tb
 
 
+def _block_pair(low: Column, high: Column, nb: int) -> Column:
+    """Number of the block pair ``low <= high``, dense from 0."""
+    return F.floor(low * (2 * nb + 1 - low) / 2) + high - low
+
+
 def _tile_rows(targets: DataFrame, candidates: DataFrame, tkey: str, tvec: str, ckey: str, cvec: str,
                nb: int, tb: int, singles: bool = False, changed_col: str | None = None) -> DataFrame:
     """Rows ``tile, role, key, vec``: every series copied into each tile that needs it.
@@ -71,13 +76,13 @@ def _tile_rows(targets: DataFrame, candidates: DataFrame, tkey: str, tvec: str,
             F.col(tkey).cast("string").alias("key"), F.col(tvec).alias("vec"), "_changed",
             F.pmod(F.xxhash64(F.col(tkey)), F.lit(tb)).alias("tblock"),
             F.explode(F.sequence(F.lit(0), F.lit(nb - 1))).alias("cb"),
-        ).select((F.col("cb") * tb + F.col("tblock")).cast("long").alias("tile"),
+        ).select((F.col("cb") * tb + F.col("tblock")).cast("int").alias("tile"),
                  F.lit(ROLE_TARGET).alias("role"), "key", "vec", "_changed")
         c = candidates.select(
             F.col(ckey).cast("string").alias("key"), F.col(cvec).alias("vec"), "_changed",
             F.pmod(F.xxhash64(F.col(ckey)), F.lit(nb)).alias("cb"),
             F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("tblock"),
-        ).select((F.col("cb") * tb + F.col("tblock")).cast("long").alias("tile"),
+        ).select((F.col("cb") * tb + F.col("tblock")).cast("int").alias("tile"),
                  F.lit(ROLE_BOTH).alias("role"), "key", "vec", "_changed")
         return t.unionByName(c)
     t = targets.select(
@@ -88,7 +93,7 @@ def _tile_rows(targets: DataFrame, candidates: DataFrame, tkey: str, tvec: str,
     t = t.select("key", "vec", "_changed", "tblock", "ba",
                  F.explode(F.sequence(F.col("ba"), F.lit(nb - 1))).alias("bb"))
     t = t.select(
-        ((F.col("ba") * nb + F.col("bb")) * tb + F.col("tblock")).cast("long").alias("tile"),
+        (_block_pair(F.col("ba"), F.col("bb"), nb) * tb + F.col("tblock")).cast("int").alias("tile"),
         F.lit(ROLE_TARGET).alias("role"), "key", "vec", "_changed",
     )
     c = candidates.select(
@@ -101,7 +106,7 @@ def _tile_rows(targets: DataFrame, candidates: DataFrame, tkey: str, tvec: str,
     lo, hi = F.least("cb", "other"), F.greatest("cb", "other")
     role = (F.when(F.col("cb") == F.col("other"), F.lit(ROLE_BOTH))
             .when(F.col("cb") < F.col("other"), F.lit(ROLE_A)).otherwise(F.lit(ROLE_B)))
-    c = c.select(((lo * nb + hi) * tb + F.col("tblock")).cast("long").alias("tile"), role.alias("role"), "key", "vec", "_changed")
+    c = c.select((_block_pair(lo, hi, nb) * tb + F.col("tblock")).cast("int").alias("tile"), role.alias("role"), "key", "vec", "_changed")
     return t.unionByName(c)
 
 
@@ -158,7 +163,9 @@ def tiled_scores(spark: SparkSession, targets: DataFrame, candidates: DataFrame,
     def kernel(pdf):
         return score_tile(pdf, combines, emit, funcs)
 
-    return rows.groupBy("tile").applyInPandas(kernel, schema)
+    # One task per tile: tiles are few bytes but much work, so they are not to be merged by size.
+    tiles = nb * tb if singles else nb * (nb + 1) // 2 * tb
+    return rows.repartitionById(tiles, "tile").groupBy("tile").applyInPandas(kernel, schema)
 
 
 # ------------------------------------------------------------ public search

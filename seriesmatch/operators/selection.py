@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmatch.sources.storage import save_table
+
 
 def market_filter(df: DataFrame, text: str, key: str = "stock") -> DataFrame:
     """Rows whose key contains ``text`` literally (case-sensitive, no pattern characters)."""
@@ -57,13 +59,12 @@ def dense_ids(keys: DataFrame, key: str, id_col: str = "id", partitions: int | N
     """
     uniq = keys.select(key).where(F.col(key).isNotNull()).distinct()
     ranged = (uniq.repartitionByRange(partitions, key) if partitions else uniq.repartitionByRange(key))
-    local = ranged.sortWithinPartitions(key).select(
-        key,
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
-    )
-    # monotonically_increasing_id = partition index << 33 | row index in partition.
-    local = local.withColumn("_pos", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
+    # Saved once: range bounds are sampled, so a second run could place keys differently.
+    local = save_table(ranged.sortWithinPartitions(key).select(
+        key, F.spark_partition_id().alias("_part"),
+        # monotonically_increasing_id = partition index << 33 | row index in partition.
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"),
+    ), "numbered-keys")
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

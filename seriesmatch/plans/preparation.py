@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesmatch.operators.calendar import DEFAULT_CALENDAR, Calendar, grid
-from seriesmatch.operators.clean import dedupe_pageviews, dedupe_quotes, parse_quotes, with_stamp_day
+from seriesmatch.operators.clean import dedupe_pageviews, dedupe_quotes, parse_quotes, window_rows, with_position
 from seriesmatch.operators.fill import interpolate
 from seriesmatch.operators.selection import first_keys, keep_keys, market_filter, top_keys
 from seriesmatch.sources import storage
@@ -78,10 +78,8 @@ def interpolated_prices(raw_quotes: DataFrame, cal: Calendar = DEFAULT_CALENDAR)
 
 def daily_view_points(raw_views: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """``article, rn, views`` on positions 1..n from distinct rows (no zero rows)."""
-    rows = dedupe_pageviews(raw_views).where(F.col("article").isNotNull())
-    rows = with_stamp_day(rows, raw_views).select("article", cal.position("day").alias("rn"), "views")
-    rows = rows.where(cal.in_window("rn"))
-    return rows.groupBy("article", "rn").agg(
+    rows = dedupe_pageviews(window_rows(raw_views, cal)).where(F.col("article").isNotNull())
+    return with_position(rows, cal).groupBy("article", "rn").agg(
         F.coalesce(F.sum(F.when(F.col("views") >= 0, F.col("views"))), F.lit(0)).cast("bigint").alias("views")
     )
 
@@ -105,7 +103,7 @@ def _zero_filled(keys: DataFrame, points: DataFrame, cal: Calendar) -> DataFrame
 
 def view_series(raw_views: DataFrame, n: int = N_SERIES, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """``article, rn, views`` for the ``n`` smallest article keys, zero-filled."""
-    keys = first_keys(raw_views, "article", n)
+    keys = storage.save_table(first_keys(raw_views, "article", n), "first-pages")
     points = daily_view_points(keep_keys(raw_views, keys, "article"), cal)
     return _zero_filled(keys, points, cal)
 

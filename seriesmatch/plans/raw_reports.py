@@ -246,8 +246,7 @@ def approx_most_viewed_articles(spark: SparkSession, tables_dir: str, n: int = p
     """
     cal = DEFAULT_CALENDAR
     raw = read_pageviews(spark, tables_dir).where(F.col("article").isNotNull())
-    dated = clean.with_stamp_day(raw).select("article", cal.position("day").alias("rn"), "views").where(
-        cal.in_window("rn"))
+    dated = clean.with_position(clean.window_rows(raw, cal), cal)
     upper = dated.groupBy("article").agg(
         F.coalesce(F.sum(F.when(F.col("views") >= 0, F.col("views"))), F.lit(0)).alias("upper")
     )

@@ -209,7 +209,7 @@ SELECT x, y1, y2, cos_sim FROM series_pair_tiles('{agg}', {tau}, TABLE(tile_rows
 
 
 def sql_pair_search(spark: SparkSession, tables_dir: str, agg: str = "min", tau: float = 0.997,
-                    tiled: bool = True, nb: int = 8, tb: int = 1) -> DataFrame:
+                    tiled: bool = True) -> DataFrame:
     """The minimum-combiner search posed as SQL text over the two delivered tables.
 
     Registers the vector SQL functions (``series_min/max/avg/norm/cosine``,
@@ -221,6 +221,9 @@ def sql_pair_search(spark: SparkSession, tables_dir: str, agg: str = "min", tau:
     register_sql_functions(spark)
     read_stock_points(spark, tables_dir).createOrReplaceTempView("stock_points")
     read_article_points(spark, tables_dir).createOrReplaceTempView("article_points")
+    stocks = read_stock_points(spark, tables_dir).agg(F.approx_count_distinct("stock")).first()[0]
+    pages = read_article_points(spark, tables_dir).agg(F.approx_count_distinct("article")).first()[0]
+    nb, tb = S.choose_blocks(pages, stocks, spark.sparkContext.defaultParallelism)
     if not tiled:
         return spark.sql(PAIR_SEARCH_SQL.format(combine=f"series_{agg}", tau=repr(float(tau)), cblocks=nb,
                                                 tblocks=max(tb, 8)))

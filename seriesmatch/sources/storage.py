@@ -3,9 +3,8 @@
 Jobs write their outputs under the shared folder the cluster names in
 ``spark.checkpoint.dir``. Writing a result and reading it back cuts the
 lineage, so a lost executor re-runs only the stages after the write, and
-the folder is the hand-off to the next job. Output folders are derived
-from the job name and its input folder, so a rerun after a stop overwrites
-the same folder with the same files.
+the folder is the hand-off to the next job. Every run writes to a folder of
+its own, so no job changes or removes what an earlier result still reads.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,6 +27,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # A token of its own for NULL, so an empty string stays an empty string.
+    "nullValue": "\\N",
 }
 
 
@@ -57,9 +59,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str, inputs: str, *parts: str) -> str:
-    """Deterministic output folder for ``job`` run over the input folder ``inputs``."""
-    tag = hashlib.sha1(os.path.abspath(inputs).encode("utf-8")).hexdigest()[:12]
-    return os.path.join(work_root(spark), "seriesmatch", job, tag, *parts)
+    """A new output folder for one run of ``job`` over the input folder ``inputs``."""
+    tag = hashlib.sha1(inputs.encode("utf-8")).hexdigest()[:12]
+    return os.path.join(work_root(spark), "seriesmatch", job, tag, *parts, uuid.uuid4().hex)
+
+
+def save_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as parquet and read it back: one computation for several uses, with a known size."""
+    spark = df.sparkSession
+    path = output_dir(spark, "intermediate", job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
