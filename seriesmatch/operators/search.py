@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from seriesmatch.functions import vectors as V
 from seriesmatch.operators.pairs import candidate_pairs
-from seriesmatch.operators.tile_kernel import ROLE_A, ROLE_B, ROLE_BOTH, ROLE_TARGET, Emit, score_tile
+from seriesmatch.operators.tile_kernel import ROLE_A, ROLE_B, ROLE_BOTH, ROLE_TARGET, Emit, best_shifts_in_tile, score_tile
 
 AGGS = ("avg", "min", "max")
 
@@ -129,6 +129,9 @@ def _out_schema(emit: Emit, combines: Sequence[str]) -> T.StructType:
                   T.StructField("matches", T.LongType())]
     elif emit.mode == "target_counts":
         fields = [T.StructField("x", T.StringType()), T.StructField("matches", T.LongType())]
+    elif emit.mode == "histogram":
+        fields = [T.StructField("x", T.StringType()), T.StructField("bin", T.IntegerType()),
+                  T.StructField("pairs", T.LongType())]
     elif emit.mode == "largest":
         fields = [T.StructField("agg", T.StringType()), T.StructField("score", T.DoubleType())]
     else:
@@ -196,15 +199,20 @@ def all_scores(spark: SparkSession, targets: DataFrame, candidates: DataFrame, a
 
 
 def top_pairs(spark: SparkSession, targets: DataFrame, candidates: DataFrame, k: int = 10,
-              agg: str = "avg", **kw) -> DataFrame:
+              agg: str = "avg", decimals: int | None = None, others_only: bool = False, **kw) -> DataFrame:
     """``x, rank, y1, y2, cos_sim``: each target's ``k`` best pairs.
 
     Each tile keeps its own top ``k`` per target; the final ranking shuffles
-    only those (``tiles x targets x k`` rows), never all scores.
+    only those (``tiles x targets x k`` rows), never all scores. With
+    ``decimals``, scores that are equal when rounded so far are ties, which go
+    to the smaller keys. With ``singles`` each candidate is ranked alone, and
+    ``others_only`` leaves out a target's own series.
     """
-    per_tile = tiled_scores(spark, targets, candidates, (agg,), Emit("top", k=k), **kw)
+    extra = {"others_only": others_only} | ({} if decimals is None else {"decimals": decimals})
+    per_tile = tiled_scores(spark, targets, candidates, (agg,), Emit("top", k=k, extra=extra), **kw)
     s = F.col(f"s_{agg}")
-    w = Window.partitionBy("x").orderBy(s.desc(), F.col("y1").asc(), F.col("y2").asc())
+    by = s if decimals is None else F.round(s, decimals)
+    w = Window.partitionBy("x").orderBy(by.desc(), F.col("y1").asc(), F.col("y2").asc())
     ranked = per_tile.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("x", F.col("rank").cast("int").alias("rank"), "y1", "y2", s.alias("cos_sim"))
 
@@ -226,6 +234,32 @@ def threshold_counts(spark: SparkSession, targets: DataFrame, candidates: DataFr
     )
 
 
+def score_histogram(spark: SparkSession, targets: DataFrame, candidates: DataFrame, agg: str = "avg",
+                    **kw) -> DataFrame:
+    """``x, bin, pairs``: how many of a target's scores lie in ``[bin, bin + 1) / 1000``.
+
+    Bins 999 and -1000 also hold what lies beyond them. Tiles send counts only.
+    """
+    per_tile = tiled_scores(spark, targets, candidates, (agg,), Emit("histogram"), **kw)
+    return per_tile.groupBy("x", "bin").agg(F.sum("pairs").alias("pairs"))
+
+
+def best_shifts(spark: SparkSession, targets: DataFrame, candidates: DataFrame, reach: int = 30) -> DataFrame:
+    """``x, y, shift, cos_sim``: the candidate that is most like each target when moved by up to ``reach`` positions.
+
+    A positive shift means that the candidate comes first. Scores that are equal
+    in 9 decimals go to the shift nearest 0, then the smaller shift, then the
+    smaller key. Targets without any score are absent.
+    """
+    n_c, n_t = _counts(candidates, targets)
+    nb, tb = choose_blocks(n_c, n_t, spark.sparkContext.defaultParallelism)
+    rows = _tile_rows(targets, candidates, "key", "vector", "key", "vector", nb, tb, singles=True)
+    per_tile = rows.repartitionById(nb * tb, "tile").groupBy("tile").applyInPandas(
+        lambda tile: best_shifts_in_tile(tile, reach), "x string, y string, shift int, cos_sim double")
+    order = F.struct(-F.round("cos_sim", 9), F.abs("shift"), "shift", "y")
+    return per_tile.groupBy("x").agg(F.min_by(F.struct("y", "shift", "cos_sim"), order).alias("best")).select("x", "best.*")
+
+
 def kth_largest_scores(spark: SparkSession, targets: DataFrame, candidates: DataFrame,
                        aggs: Sequence[str], k: int, **kw) -> DataFrame:
     """``agg, k, tau``: the k-th largest score of each combiner (NULL if fewer than k)."""

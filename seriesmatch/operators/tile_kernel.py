@@ -45,10 +45,14 @@ class Emit:
       * ``counts``    -- ``agg, tau, matches`` for every combiner and tau in ``taus``
       * ``largest``   -- ``agg, score``: the ``k`` largest scores of each combiner
       * ``target_counts`` -- ``x, matches``: per target, triples above the first tau
+      * ``histogram`` -- ``x, bin, pairs``: per target, scores in bins a thousandth wide
 
     ``extra["dtype"] = "float32"`` scores in single precision (about 1e-6
     absolute error on a cosine) for the approximate searches;
-    ``extra["singles"]`` scores each candidate alone instead of pairs.
+    ``extra["singles"]`` scores each candidate alone instead of pairs, and then
+    ``extra["others_only"]`` leaves out a target's own series.
+    ``extra["decimals"]`` ranks ``top`` by scores rounded so far, so that
+    differences in the last digits do not decide.
     """
 
     mode: str
@@ -148,6 +152,29 @@ def score_tile(pdf: pd.DataFrame, combines: tuple[str, ...], emit: Emit,
     return sink.result()
 
 
+def best_shifts_in_tile(pdf: pd.DataFrame, reach: int) -> pd.DataFrame:
+    """Per target, the candidate and shift with the highest cosine over the positions that all shifts cover."""
+    targets, others = pdf[pdf["role"] == ROLE_TARGET], pdf[pdf["role"] == ROLE_BOTH].sort_values("key")
+    best = np.full(len(targets), -np.inf)
+    score, shifts, found = np.full(len(targets), np.nan), np.zeros(len(targets), np.int32), np.zeros(len(targets), np.int64)
+    if len(targets) and len(others):
+        x, y = _stack(targets["vec"].to_numpy()), _stack(others["vec"].to_numpy())
+        last = x.shape[1] - reach
+        x = _unit_rows(x[:, reach:last])
+        # From the shift nearest 0 outwards, so that a tie never replaces an earlier find.
+        for shift in sorted(range(-reach, reach + 1), key=lambda one: (abs(one), one)):
+            raw = x @ _unit_rows(y[:, reach - shift:last - shift]).T
+            ranked = np.where(np.isnan(raw), -np.inf, np.round(raw, 9))
+            at = ranked.argmax(axis=1)
+            top = ranked[np.arange(len(x)), at]
+            better = top > best
+            best[better], shifts[better], found[better] = top[better], shift, at[better]
+            score[better] = raw[np.arange(len(x)), at][better]
+    some = np.isfinite(best)
+    return pd.DataFrame({"x": targets["key"].to_numpy(dtype=object)[some], "y": others["key"].to_numpy(dtype=object)[found[some]],
+                         "shift": shifts[some], "cos_sim": score[some]})
+
+
 def _empty(emit: Emit, combines) -> pd.DataFrame:
     return _Sink(emit, combines, np.array([], dtype=object)).result()
 
@@ -161,6 +188,7 @@ class _Sink:
         self.counts = {(c, t): 0 for c in self.combines for t in emit.taus}
         self.largest = {c: np.array([]) for c in self.combines}
         self.tcounts = None
+        self.bins = np.zeros(0, dtype=np.int64)
 
     def add(self, y1, y2, scores: dict[str, np.ndarray], mask: np.ndarray | None = None):
         mode = self.emit.mode
@@ -185,6 +213,12 @@ class _Sink:
             with np.errstate(invalid="ignore"):
                 n = np.count_nonzero(scores[self.combines[0]] > self.emit.taus[0], axis=1)
             self.tcounts = n if self.tcounts is None else self.tcounts + n
+        elif mode == "histogram":
+            s = scores[self.combines[0]]
+            xi, pj = np.nonzero(~np.isnan(s))
+            cells = np.clip(np.floor(s[xi, pj] * 1000), -1000, 999).astype(np.int64) + 1000
+            n = np.bincount(xi * 2000 + cells, minlength=2000 * len(self.xkeys))
+            self.bins = n if not len(self.bins) else self.bins + n
         elif mode == "counts":
             for c in self.combines:
                 s = scores[c]
@@ -204,6 +238,10 @@ class _Sink:
             k = self.emit.k
             raw = scores[self.combines[0]]
             s = np.where(np.isnan(raw), -np.inf, raw)
+            if "decimals" in self.emit.extra:
+                s = np.round(s, self.emit.extra["decimals"])
+            if self.emit.extra.get("others_only"):
+                s[self.xkeys[:, None] == y1[None, :]] = -np.inf
             if s.shape[1] > k:
                 kth = np.partition(s, s.shape[1] - k, axis=1)[:, s.shape[1] - k]
                 keep = (s >= kth[:, None]) & np.isfinite(s)
@@ -227,11 +265,15 @@ class _Sink:
                                     | {c: pd.Series(dtype=np.float64) for c in score_cols})
             out = pd.concat(self.parts, ignore_index=True)
             if mode == "top":
-                out = _trim_top(out, score_cols[0], self.emit.k)
+                out = _trim_top(out, score_cols[0], self.emit.k, self.emit.extra.get("decimals"))
             return out
         if mode == "target_counts":
             n = self.tcounts if self.tcounts is not None else np.zeros(len(self.xkeys), dtype=np.int64)
             return pd.DataFrame({"x": pd.Series(self.xkeys, dtype=object), "matches": n.astype(np.int64)})
+        if mode == "histogram":
+            filled = np.flatnonzero(self.bins)
+            return pd.DataFrame({"x": pd.Series(self.xkeys[filled // 2000], dtype=object),
+                                 "bin": (filled % 2000 - 1000).astype(np.int32), "pairs": self.bins[filled]})
         if mode == "counts":
             return pd.DataFrame(
                 {"agg": [c for c, _ in self.counts], "tau": [t for _, t in self.counts],
@@ -246,8 +288,9 @@ class _Sink:
         raise ValueError(mode)
 
 
-def _trim_top(df: pd.DataFrame, score: str, k: int) -> pd.DataFrame:
-    """Per target, the k best rows by score (desc), then y1, y2; exact ties at the cut kept."""
-    df = df.sort_values(["x", score, "y1", "y2"], ascending=[True, False, True, True], kind="stable")
-    rank = df.groupby("x", sort=False).cumcount()
-    return df[rank < k].reset_index(drop=True)
+def _trim_top(df: pd.DataFrame, score: str, k: int, decimals: int | None = None) -> pd.DataFrame:
+    """Per target, the k best rows by (rounded) score, highest first, then y1, y2."""
+    order = df.assign(_by=df[score] if decimals is None else df[score].round(decimals)).sort_values(
+        ["x", "_by", "y1", "y2"], ascending=[True, False, True, True], kind="stable").drop(columns="_by")
+    rank = order.groupby("x", sort=False).cumcount()
+    return order[rank < k].reset_index(drop=True)

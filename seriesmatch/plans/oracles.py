@@ -433,6 +433,73 @@ RAW_MIN_SEARCH = _raw_search("min", 0.997)
 RAW_MAX_SEARCH = _raw_search("max", 0.993555)
 
 
+# ------------------------------------------------- dated feeds and companies
+
+_FEED = f"feed AS (SELECT delivered, stock, {_QDAY} AS day, price, volume FROM quote_feed WHERE stock IS NOT NULL AND {_QDAY} IS NOT NULL)"
+
+PRICE_REVISION_HISTORY = f"""WITH {_FEED},
+prices AS (SELECT stock, day, delivered, max(price) AS price FROM feed WHERE price IS NOT NULL AND NOT isnan(price) GROUP BY ALL),
+changes AS (SELECT * FROM prices
+            QUALIFY lag(price) OVER (PARTITION BY stock, day ORDER BY delivered) IS DISTINCT FROM price)
+SELECT stock, day, price, delivered AS known_from,
+       lead(delivered) OVER (PARTITION BY stock, day ORDER BY delivered) AS known_until FROM changes"""
+
+LATE_FEED_LINES = f"""WITH {_FEED},
+days AS (SELECT DISTINCT day AS d FROM feed),
+deliveries AS (SELECT a.delivered, max(b.last) AS newest
+               FROM (SELECT DISTINCT delivered FROM feed) a
+               JOIN (SELECT delivered, max(day) AS last FROM feed GROUP BY delivered) b ON b.delivered < a.delivered
+               GROUP BY a.delivered),
+behind AS (SELECT delivered, day, newest, CAST(count(*) AS INTEGER) AS behind
+           FROM (SELECT DISTINCT delivered, day FROM feed) JOIN deliveries USING (delivered)
+           JOIN days ON d > day AND d <= newest GROUP BY ALL)
+SELECT delivered, stock, day, price, volume, newest, behind FROM feed JOIN behind USING (delivered, day) WHERE behind > 3"""
+
+COMPANY_PAGE_FOLLOWING = f"""WITH
+companies AS (SELECT DISTINCT stock, array_to_string(string_split(stock, '_')[3:], '_') AS company FROM quotes
+              WHERE len(string_split(stock, '_')) >= 3),
+titles AS (SELECT DISTINCT article, replace(left(article, len(article) - 10), '_', ' ') AS name FROM pageviews
+           WHERE suffix(article, '_(company)') AND len(article) > 10),
+links AS (SELECT stock, article FROM companies JOIN titles
+          ON company = name OR starts_with(company, name || ' ') OR starts_with(company, name || ',')),
+prices AS ({INTERPOLATE_PRICES}), {_VIEW_POINTS},
+x AS (SELECT stock, count(price) = 1000 AND NOT bool_or(isnan(price)) AS whole, sqrt(sum(price * price)) AS size FROM prices GROUP BY stock),
+y AS (SELECT article, sqrt(sum(CAST(views AS DOUBLE) * views)) AS size FROM view_points GROUP BY article),
+products AS (SELECT stock, article, sum(price * views) AS product
+             FROM links JOIN view_points USING (article) JOIN prices USING (stock, rn) GROUP BY ALL)
+SELECT stock, article, CASE WHEN x.whole AND x.size * y.size > 0 THEN product / (x.size * y.size) END AS cos_sim
+FROM links LEFT JOIN products USING (stock, article) LEFT JOIN x USING (stock) LEFT JOIN y USING (article)"""
+
+# ------------------------------------------------------- further searches
+
+BEST_PAIR_PER_TARGET_MIN = f"""WITH {USABLE_STOCKS},
+{USABLE_ARTICLES.replace("FROM article_points", "FROM (FROM article_points UNION ALL FROM quiet_points)")}, {_pairs('min')}, {_scores('min')}
+SELECT x, y1, y2, s AS cos_sim FROM scores_min WHERE s IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY x ORDER BY round(s, 9) DESC, y1, y2) = 1"""
+
+RELATED_PAGES = f"""WITH {USABLE_ARTICLES},
+scored AS (SELECT a.key AS article, b.key AS partner, {_cos('a.v', 'b.v')} AS cos_sim
+           FROM usable_article a JOIN usable_article b ON a.key != b.key)
+SELECT article, CAST(row_number() OVER (PARTITION BY article ORDER BY round(cos_sim, 9) DESC, partner) AS INTEGER) AS rank, partner, cos_sim
+FROM scored WHERE cos_sim IS NOT NULL QUALIFY rank <= 10"""
+
+SCORE_HISTOGRAM_PER_TARGET = f"""WITH {USABLE_STOCKS}, {USABLE_ARTICLES}, {_pairs('avg')}, {_scores('avg')}
+SELECT x, CAST(greatest(-1000, least(999, floor(s * 1000))) AS INTEGER) AS bin, count(*) AS pairs
+FROM scores_avg WHERE s IS NOT NULL GROUP BY ALL"""
+
+LEAD_LAG_SEARCH = f"""WITH {USABLE_STOCKS}, {USABLE_ARTICLES},
+moved AS (SELECT x.key AS x, y.key AS y, CAST(shift AS INTEGER) AS shift, x.v[31:970] AS a, y.v[31 - shift:970 - shift] AS b
+          FROM usable_stock x, usable_article y, range(-30, 31) t(shift)),
+scored AS (SELECT x, y, shift, {_cos('a', 'b')} AS cos_sim FROM moved)
+SELECT x, y, shift, cos_sim FROM scored WHERE cos_sim IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY x ORDER BY round(cos_sim, 9) DESC, abs(shift), shift, y) = 1"""
+
+MATCH_HOLDOUT_CHECK = f"""WITH {USABLE_STOCKS}, {USABLE_ARTICLES}, {_pairs('avg')},
+scored AS (SELECT x.key AS x, y1, y2, {_cos('x.v[1:800]', 'p.v[1:800]')} AS fit_sim, {_cos('x.v[801:1000]', 'p.v[801:1000]')} AS test_sim
+           FROM usable_stock x, pairs_avg p)
+SELECT x, y1, y2, fit_sim, test_sim FROM scored WHERE fit_sim > 0.994"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every job whose result SQL can state."""
     return {
@@ -492,4 +559,11 @@ def oracle_queries() -> dict[str, str]:
         "market_match_counts": MARKET_MATCH_COUNTS,
         "threshold_sweep": THRESHOLD_SWEEP,
         "tune_threshold_for_k": TUNE_THRESHOLD_FOR_K,
+        "price_revision_history": PRICE_REVISION_HISTORY,
+        "company_page_following": COMPANY_PAGE_FOLLOWING,
+        "best_pair_per_target_min": BEST_PAIR_PER_TARGET_MIN,
+        "related_pages": RELATED_PAGES,
+        "score_histogram_per_target": SCORE_HISTOGRAM_PER_TARGET,
+        "lead_lag_search": LEAD_LAG_SEARCH,
+        "match_holdout_check": MATCH_HOLDOUT_CHECK,
     }

@@ -21,6 +21,7 @@ from seriesmatch.operators.clean import dedupe_pageviews, dedupe_quotes, parse_q
 from seriesmatch.operators.fill import interpolate
 from seriesmatch.operators.selection import first_keys, keep_keys, market_filter, top_keys
 from seriesmatch.sources import storage
+from seriesmatch.sources.raw_csv import read_price_csv, read_view_csv
 from seriesmatch.sources.tables import read_pageviews, read_quotes
 
 MARKET = "Nordam_USA-Big500"
@@ -152,8 +153,17 @@ def prepare_top_view_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepared_series_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both prepared folders read back as ``side, series, rn, value``."""
-    stock = prepare_price_series(spark, tables_dir)
-    article = prepare_view_series(spark, tables_dir)
+    return _both_sides(prepare_price_series(spark, tables_dir), prepare_view_series(spark, tables_dir))
+
+
+def series_from_exports(spark: SparkSession, quotes_csv: str, views_csv: str) -> DataFrame:
+    """Both series sets from raw CSV exports (folders or files): written, read back, as ``side, series, rn, value``."""
+    stock = write_price_series(spark, read_price_csv(spark, quotes_csv), storage.output_dir(spark, "prepared", quotes_csv, "stock"))
+    article = write_view_series(spark, read_view_csv(spark, views_csv), storage.output_dir(spark, "prepared", views_csv, "article"))
+    return _both_sides(stock, article)
+
+
+def _both_sides(stock: DataFrame, article: DataFrame) -> DataFrame:
     return stock.select(F.lit("stock").alias("side"), F.col("stock").alias("series"), "rn",
                         F.col("price").alias("value")).unionByName(
         article.select(F.lit("article").alias("side"), F.col("article").alias("series"), "rn",

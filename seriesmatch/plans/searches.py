@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmatch.functions import vectors as V
 from seriesmatch.functions.vectors import register_sql_functions
 from seriesmatch.operators import search as S
 from seriesmatch.operators.tile_kernel import Emit
@@ -18,7 +19,7 @@ from seriesmatch.operators.vectors import to_vectors
 from seriesmatch.plans import preparation as prep
 from seriesmatch.plans.delivered import article_vectors, stock_vectors
 from seriesmatch.sources import storage
-from seriesmatch.sources.tables import read_article_points, read_pageviews, read_quotes, read_stock_points
+from seriesmatch.sources.tables import read_article_points, read_pageviews, read_quotes, read_stock_points, read_table
 
 # Thresholds tuned on the full-size workload, per combiner.
 TUNED_TAUS = {"avg": 0.9946, "min": 0.9974, "max": 0.993555}
@@ -29,7 +30,9 @@ SWEEP_TAUS = (0.99, 0.993, 0.993555, 0.994, 0.9946, 0.997, 0.9974)
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return stock_vectors(spark, tables_dir), article_vectors(spark, tables_dir)
+    """Target and candidate vectors, packed and saved once: a search counts them and then reads them."""
+    return (storage.save_table(stock_vectors(spark, tables_dir), "targets"),
+            storage.save_table(article_vectors(spark, tables_dir), "candidates"))
 
 
 def _search(spark: SparkSession, tables_dir: str, agg: str) -> DataFrame:
@@ -92,6 +95,48 @@ def top_k_pairs_per_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.top_pairs(spark, t, c, 10, "avg")
 
 
+def best_pair_per_target_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock's best pair by element-wise minimum, with the rarely viewed pages among the candidates."""
+    t = storage.save_table(stock_vectors(spark, tables_dir), "targets")
+    points = read_article_points(spark, tables_dir).unionByName(read_table(spark, tables_dir, "quiet_points"))
+    c = storage.save_table(to_vectors(points, "article", "views").withColumnRenamed("article", "key"), "candidates")
+    return S.best_pairs(spark, t, c, "min", decimals=9)
+
+
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every page, the ten other pages whose daily views resemble its own most."""
+    pages = storage.save_table(article_vectors(spark, tables_dir), "candidates")
+    top = S.top_pairs(spark, pages, pages, 10, "first", decimals=9, others_only=True, singles=True)
+    return top.select(F.col("x").alias("article"), "rank", F.col("y1").alias("partner"), "cos_sim")
+
+
+def score_histogram_per_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each stock's average-pair scores are spread, in bins of a thousandth."""
+    return S.score_histogram(spark, *_inputs(spark, tables_dir), "avg")
+
+
+def lead_lag_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every stock, the page that resembles its prices most when moved by up to 30 days."""
+    return S.best_shifts(spark, *_inputs(spark, tables_dir), reach=30)
+
+
+def match_holdout_check(spark: SparkSession, tables_dir: str, seen: int = 800) -> DataFrame:
+    """Average-pair matches on the first ``seen`` positions, and their score on the later ones.
+
+    Only series that take part in a match are looked up again.
+    """
+    t, c = _inputs(spark, tables_dir)
+    early = F.slice("vector", 1, seen).alias("vector")
+    found = storage.save_table(S.pair_search(spark, t.select("key", early), c.select("key", early), "avg", SEARCH_TAUS["avg"]), "early-matches")
+
+    def late(series: DataFrame, name: str) -> DataFrame:
+        return series.select(F.col("key").alias(name), F.expr(f"slice(vector, {seen + 1}, size(vector))").alias(f"{name}_late"))
+
+    both = found.join(late(t, "x"), "x").join(late(c, "y1"), "y1").join(late(c, "y2"), "y2") \
+        .withColumn("pair_late", V.combine("y1_late", "y2_late", "avg"))
+    return both.select("x", "y1", "y2", F.col("cos_sim").alias("fit_sim"), V.cosine("x_late", "pair_late").alias("test_sim"))
+
+
 def match_summary_per_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stock: number of matching pairs, best score and pages involved."""
     m = avg_pair_search(spark, tables_dir)

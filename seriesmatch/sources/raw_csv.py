@@ -5,7 +5,9 @@ view exports have a header and ``article,yyyyMMddHH,views`` columns (an
 optional ``shard`` column may follow). Both are read with a fixed schema and
 the date kept as text, so the strict parsers in ``functions.dates`` decide
 what is a date; unparsable numbers become NULL instead of failing the job.
-The result has the same columns as the parquet tables.
+The result has the same columns as the parquet tables. An empty field is NULL
+and a quoted empty field an empty text. A file is read by one task, since
+quoted keys may hold line breaks: deliver large exports as many files.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seriesmatch.sources.storage import CSV_READ_OPTIONS
 from seriesmatch.sources.tables import PAGEVIEWS_SCHEMA, QUOTES_SCHEMA
 
 _VIEW_EXPORT_SCHEMA = T.StructType(
@@ -25,13 +28,13 @@ _VIEW_EXPORT_SCHEMA = T.StructType(
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless price lines as ``stock, quote_date, price, volume``."""
     return (spark.read.schema(QUOTES_SCHEMA)
-            .options(header="false", mode="PERMISSIVE", quote='"', escape='"')
+            .options(**CSV_READ_OPTIONS)
             .csv(path))
 
 
 def read_view_csv(spark: SparkSession, path: str) -> DataFrame:
     """Page-view export with a header as ``article, stamp, views, shard`` (shard NULL if absent)."""
     df = (spark.read.schema(_VIEW_EXPORT_SCHEMA)
-          .options(header="true", mode="PERMISSIVE", quote='"', escape='"', enforceSchema="true")
+          .options(**{**CSV_READ_OPTIONS, "header": "true"})
           .csv(path))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in PAGEVIEWS_SCHEMA.fields])

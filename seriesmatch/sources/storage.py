@@ -30,6 +30,8 @@ CSV_OPTIONS = {
     # A token of its own for NULL, so an empty string stays an empty string.
     "nullValue": "\\N",
 }
+# Keys may hold line breaks, so a file is read as a whole; jobs write many files.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "lineSep": "\n", "mode": "PERMISSIVE"}
 
 
 def work_root(spark: SparkSession) -> str:
@@ -83,7 +85,7 @@ def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headerless CSV folder with a fixed schema (no inference)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, mode="PERMISSIVE").csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

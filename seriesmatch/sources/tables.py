@@ -49,9 +49,15 @@ ARTICLE_POINTS_SCHEMA = T.StructType(
     ]
 )
 
+# The same raw rows with the day of their delivery.
+DELIVERED = T.StructField("delivered", T.DateType())
+
 SCHEMAS = {
     "quotes": QUOTES_SCHEMA,
     "pageviews": PAGEVIEWS_SCHEMA,
+    "quote_feed": T.StructType([DELIVERED, *QUOTES_SCHEMA.fields]),
+    "view_feed": T.StructType([DELIVERED, *PAGEVIEWS_SCHEMA.fields]),
+    "quiet_points": ARTICLE_POINTS_SCHEMA,
     "stock_points": STOCK_POINTS_SCHEMA,
     "article_points": ARTICLE_POINTS_SCHEMA,
 }

@@ -5,10 +5,10 @@ import os
 import pytest
 
 from seriesmatch.plans.catalog import JOBS
-from seriesmatch.plans.oracles import oracle_queries
+from seriesmatch.plans.oracles import LATE_FEED_LINES, oracle_queries
 from tests.compare import compare, duckdb_result
 
-ORACLES = oracle_queries()
+ORACLES = {**oracle_queries(), "late_feed_lines": LATE_FEED_LINES}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
