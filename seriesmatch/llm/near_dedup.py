@@ -131,6 +131,38 @@ def _links(batches: Iterator[pa.RecordBatch], size: int, percent: int, most: int
         yield pa.record_batch([pa.array(ids), pa.array(ids[group])], names=["a", "b"])
 
 
+def _block_counts(members: DataFrame, name: str) -> DataFrame:
+    return members.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_chars") / BLOCK_CHARS)).cast("int").alias(name))
+
+
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """Each block of a candidate group together with the group's block 0."""
+    return members.withColumn("with", F.explode(F.expr("if(block = 0, sequence(least(1, blocks - 1), blocks - 1), array(block))"))) \
+        .select(F.col("node").alias("doc_id"), "sketch", F.xxhash64("component", "with").alias("tile"))
+
+
+def _stray_tiles(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Tiles for what the first ones left open: documents outside the largest linked part of their candidate group.
+
+    Blocks of such strays meet each other and every block of that part. Within
+    the part all documents are linked already.
+    """
+    parts = members.where("blocks > 2").join(found.select("node", F.col("component").alias("part")), "node", "left") \
+        .withColumn("part", F.coalesce("part", "node"))
+    largest = parts.groupBy("component", "part").count().groupBy("component").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
+    parts = parts.join(largest, "component").withColumn("stray", F.col("part") != F.col("largest"))
+    parts = parts.join(_block_counts(parts.where("stray"), "stray_blocks"), "component") \
+        .withColumn("own", F.pmod(F.xxhash64("node"), "stray_blocks").cast("int"))
+    # A tile is a block of strays with a block of the largest part (numbered from -1 down) or with another block of strays.
+    tiles = F.expr("""if(stray,
+        concat(transform(sequence(0, blocks - 1), at -> struct(own as a, -1 - at as b)),
+               transform(array_remove(sequence(0, stray_blocks - 1), own), at -> struct(least(own, at) as a, greatest(own, at) as b))),
+        transform(sequence(0, stray_blocks - 1), at -> struct(at as a, -1 - block as b)))""")
+    return parts.withColumn("at", F.explode(tiles)).select(
+        F.col("node").alias("doc_id"), "sketch", F.xxhash64("component", "at.a", "at.b").alias("tile"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, rows: int = 7) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles are at least ``percent`` % alike, directly or in steps.
 
@@ -143,9 +175,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ro
     group and is kept.
 
     Equal sets are one node from the start, so exact copies cost nothing
-    further. Documents that share a band are put into one candidate group;
-    large candidate groups are cut into blocks, and tiles of two blocks each
-    are compared. Only a spanning link per document leaves a tile.
+    further. Documents that share a band are put into one candidate group, and
+    large candidate groups are cut into blocks. First every block is compared
+    with one block of its group, which links most copies at a cost in proportion
+    to their number; then the documents still apart are compared with all
+    others. Only a spanning link per document leaves a comparison.
     """
     bands = band_count(percent / 100, rows)
     most = most_differing_bits(percent / 100, rows * bands)
@@ -162,17 +196,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ro
     candidates = banded.join(shared, ["band", "key"]).where("doc_id > leader").select("doc_id", "leader").distinct()
     grouped = connected_components(candidates, "candidates")
 
+    def compared(tiles: DataFrame) -> DataFrame:
+        return tiles.join(docs.select("doc_id", "text"), "doc_id").repartition("tile").sortWithinPartitions("tile") \
+            .mapInArrow(lambda batches: _links(batches, words, percent, most), "a long, b long")
+
     members = grouped.join(sets.select(F.col("doc_id").alias("node"), "n_chars", "sketch"), "node")
-    blocks = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_chars") / BLOCK_CHARS)).cast("int").alias("blocks"))
-    # A tile is a pair of different blocks, or the only block.
-    tiles = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")) \
-        .withColumn("other", F.explode(F.expr("if(blocks = 1, array(0), array_remove(sequence(0, blocks - 1), block))"))) \
-        .select(F.col("node").alias("doc_id"), "sketch",
-                F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("tile"))
-    links = tiles.join(docs.select("doc_id", "text"), "doc_id").repartition("tile").sortWithinPartitions("tile") \
-        .mapInArrow(lambda batches: _links(batches, words, percent, most), "a long, b long")
-    components = connected_components(links, "links")
+    members = saved(members.join(_block_counts(members, "blocks"), "component")
+                    .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "members")
+    found = connected_components(compared(_first_tiles(members)), "first-links")
+    strays = saved(_stray_tiles(members, found), "stray-tiles")
+    # Most groups are whole after the first tiles; then there is no text to read again.
+    components = found if strays.isEmpty() else connected_components(found.union(compared(strays)), "links")
 
     labelled = sets.select("set_a", "set_b", F.col("doc_id").alias("node")).join(components, "node", "left") \
         .select("set_a", "set_b", F.coalesce("component", "node").alias("component"))

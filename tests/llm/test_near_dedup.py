@@ -53,6 +53,16 @@ def test_large_groups_are_cut_into_tiles(spark, monkeypatch):
     assert {tuple(row) for row in found} == brute_force(list(enumerate(texts, 1)), 3, 85)
 
 
+def test_chains_of_edits_in_large_groups(spark, monkeypatch):
+    monkeypatch.setattr("seriesmatch.llm.near_dedup.BLOCK_ROWS", 4)
+    base = prose(6)
+    # Each text is like its neighbours only; a few are like none although they share passages.
+    drifting = [edited(base, range(3 * k)) for k in range(36)]
+    texts = [*drifting, *(edited(drifting[20], range(40 + k, 110, 9)) for k in range(6)), *(edited(base, [k, k + 50]) for k in range(20))]
+    found = near_duplicate_groups(documents(spark, texts), 3, 85, 8).collect()
+    assert {tuple(row) for row in found} == brute_force(list(enumerate(texts, 1)), 3, 85)
+
+
 def test_filter_keeps_columns_rows_without_id_and_one_of_each_group(spark):
     base = prose(1)
     docs = documents(spark, [base, base, None, None, ""]).union(documents(spark, [base]).selectExpr("cast(null as long)", "text", "lang", "source", "n_chars", "score", "component", "first"))
