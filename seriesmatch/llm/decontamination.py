@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seriesmatch.llm.phrase_index import PhraseIndex
 from seriesmatch.llm.words import PUNCTUATION, chunks, word_hashes
-from seriesmatch.llm.workspace import saved
+from seriesmatch.llm.workspace import row_key, saved, without_rows
 
 # Benchmark items looked up in one job.
 BLOCK_ITEMS = 20_000
@@ -169,6 +169,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without contaminated documents, in its own columns."""
-    dropped = contamination(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without contaminated rows, in its own columns."""
+    judged = contamination(docs.select(row_key().alias("doc_id"), "text"), benchmark)
+    return without_rows(docs, judged.where("contaminated").select(F.col("doc_id").alias("row_key")))

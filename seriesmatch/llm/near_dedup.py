@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from seriesmatch.llm.graph import connected_components
 from seriesmatch.llm.grouped import groups
 from seriesmatch.llm.words import chunks, mix, shingle_sets
-from seriesmatch.llm.workspace import saved
+from seriesmatch.llm.workspace import row_key, saved, without_rows
 
 SKETCH_WORDS = 16  # 1,024 bits
 # Share of linked pairs at exactly the threshold that no band may bring together.
@@ -217,6 +217,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ro
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, in its own columns."""
-    dropped = near_duplicate_groups(docs, words, percent).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each near-duplicate group, the one of the smallest ``doc_id``, in its own columns.
+
+    Different texts under one ``doc_id`` are different documents. Rows with a null ``doc_id`` are kept.
+    """
+    known = docs.where("doc_id IS NOT NULL").select("doc_id", row_key().alias("row_key"), "text")
+    groups = near_duplicate_groups(known.select(F.col("row_key").alias("doc_id"), "text"), words, percent) \
+        .select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    members = saved(known.select("doc_id", "row_key").join(groups, "row_key"), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
+    return without_rows(docs, members.join(first, "row_key", "left_anti"))

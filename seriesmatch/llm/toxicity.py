@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmatch.llm.words import PUNCTUATION, chunks, word_hashes
+from seriesmatch.llm.workspace import row_key, without_rows
 
 # Documents that a model is fitted on, at most.
 TOXIC_SAMPLE = 2_000
@@ -149,6 +150,6 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those scored 0.5 or more, in its own columns."""
-    dropped = toxicity_scores(docs, train_toxicity(docs, labels)).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows scored 0.5 or more, in its own columns."""
+    scores = toxicity_scores(docs.select(row_key().alias("doc_id"), "text"), train_toxicity(docs, labels))
+    return without_rows(docs, scores.where("score >= 0.5").select(F.col("doc_id").alias("row_key")))

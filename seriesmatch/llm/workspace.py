@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seriesmatch.sources.storage import work_root
 from seriesmatch.sources.tables import table_path
@@ -26,6 +27,16 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """A number for each distinct pair of ``doc_id`` and ``text``; either may be null."""
+    return F.xxhash64("doc_id", "text")
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``row_key`` is in ``dropped``, so other texts under the same ``doc_id`` stay."""
+    return docs.join(dropped.select("row_key").distinct(), row_key() == F.col("row_key"), "left_anti")
+
+
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the corpus table ``name`` (documents, pages, labels or benchmark)."""
     return spark.read.parquet(table_path(tables_dir, name))

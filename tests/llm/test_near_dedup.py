@@ -71,6 +71,12 @@ def test_filter_keeps_columns_rows_without_id_and_one_of_each_group(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 3, 4, 5]
 
 
+def test_filter_tells_texts_under_one_id_apart(spark):
+    base, other = prose(1), prose(2)
+    docs = documents(spark, [base]).union(documents(spark, [base, other, other], 5).replace(6, 5, "doc_id"))
+    assert sorted((row.doc_id, row.text) for row in without_near_duplicates(docs).collect()) == [(1, base), (5, other)]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -28,6 +28,11 @@ def test_held_out_toxic_documents_are_told_from_clean_ones(spark):
     assert right >= 0.95 * len(unseen)
     kept = without_toxic(docs, labels)
     assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == {key for key, score in scores.items() if score < 0.5}
+    # The same texts without ids, and all under one id.
+    for shared in ("null", "7"):
+        mixed = docs.union(docs.where("doc_id <= 300").selectExpr(f"cast({shared} as long)", *docs.columns[1:]))
+        again = without_toxic(mixed, labels).exceptAll(kept)
+        assert {row.text for row in again.collect()} == {texts[key - 1] for key in range(1, 301) if scores[key] < 0.5}
 
 
 def test_without_confirmed_examples_nothing_is_toxic(spark):
