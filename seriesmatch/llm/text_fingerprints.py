@@ -60,61 +60,76 @@ def likeness(codes: Column, terms: Column, other_codes: Column, other_terms: Col
     return F.when(codes == other_codes, 1.0).otherwise(F.coalesce(F.try_divide(same.cast("double"), F.size(pairs)), F.lit(0.0)))
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, and ``next_id`` and ``next_text`` of the document before it in ``doc_id`` order.
-
-    The first document's next is the last one. Documents are dealt to slices of
-    neighbouring ids, whose bounds are ids of documents; the document at a
-    bound is also put in front of the following slice. So texts move once, and
-    no task sees more than a slice. Null texts are empty. Rows with a null
-    ``doc_id`` stand before all others.
-    """
-    count, last = docs.agg(F.count("*"), F.max("doc_id")).first()
-    slices = count // SLICE_ROWS + 1
-    cuts = docs.where("doc_id IS NOT NULL").approxQuantile("doc_id", [k / slices for k in range(1, slices)], 0.1 / slices) if slices > 1 else []
-    bounds = sorted({int(cut) for cut in cuts} - {last})
+def _slice(bounds: list[int]) -> tuple[Column, Column]:
+    """The slice of a ``doc_id`` (how many of the ascending ``bounds`` are below it), and whether it is a bound."""
     # Two short searches instead of one over all bounds.
     step = int(len(bounds) ** 0.5) + 1
     groups = [bounds[k:k + step] for k in range(0, len(bounds), step)] or [[]]
     longs = "array<long>"
     group = F.size(F.filter(F.array(*[F.lit(one[-1]) for one in groups[:-1]]).cast(longs), lambda bound: bound < F.col("doc_id")))
     inner = F.element_at(F.array(*[F.array(*map(F.lit, one)).cast(longs) for one in groups]), group + 1)
-    own = group * step + F.size(F.filter(inner, lambda bound: bound < F.col("doc_id")))
-    at_bound = F.array_contains(inner, F.col("doc_id"))
-    places = F.when(at_bound, F.array(F.struct(own.alias("slice"), F.lit(1).alias("order")), F.struct((own + 1).alias("slice"), F.lit(0).alias("order")))) \
-        .when(F.col("doc_id") == F.lit(last), F.array(F.struct(own.alias("slice"), F.lit(1).alias("order")), F.struct(F.lit(0).alias("slice"), F.lit(0).alias("order")))) \
-        .otherwise(F.array(F.struct(own.alias("slice"), F.lit(1).alias("order"))))
-    in_order = Window.partitionBy("slice").orderBy("order", "doc_id")
+    return group * step + F.size(F.filter(inner, lambda bound: bound < F.col("doc_id"))), F.array_contains(inner, F.col("doc_id"))
+
+
+def with_next(docs: DataFrame) -> DataFrame:
+    """``row`` (a number of its own for every row), ``doc_id``, ``text``, and ``next_row`` and ``next_text`` of the document before it.
+
+    The order is that of ``doc_id``, then ``text``, with null ids first; the
+    first document's next is the last one. Documents are dealt to slices of
+    neighbouring ids, whose bounds are ids of documents; the document at a
+    bound is also put in front of the following slice. So texts move once, and
+    no task sees more than a slice. Rows that share an id, or have none, are in
+    one slice. Null texts are empty.
+    """
+    count, last = docs.agg(F.count("*"), F.max("doc_id")).first()
+    slices, known = count // SLICE_ROWS + 1, docs.where("doc_id IS NOT NULL")
+    cuts = known.approxQuantile("doc_id", [k / slices for k in range(1, slices)], 0.1 / slices) if slices > 1 else []
+    # Quantiles are doubles and miss most ids above 2^53, so the largest id up to each of them is the bound.
+    near, _ = _slice(sorted({min(int(cut), 2 ** 63 - 1) for cut in cuts}))
+    bounds = sorted({row[0] for row in known.groupBy(near.alias("near")).agg(F.max("doc_id").alias("bound")).select("bound").collect()} - {last}) if cuts else []
+    own, at_bound = _slice(bounds)
+
+    def place(number: Column, order: int) -> Column:
+        return F.struct(number.cast("long").alias("slice"), F.lit(order).alias("order"))
+
+    places = F.when(at_bound, F.array(place(own, 1), place(own + 1, 0))) \
+        .when(F.col("doc_id").eqNullSafe(F.lit(last)), F.array(place(own, 1), place(F.lit(0), 0))) \
+        .otherwise(F.array(place(own, 1)))
+    # Rows count from the end of their slice: the one in front of a slice is number 1 of the slice before.
+    backwards = Window.partitionBy("slice").orderBy(F.desc("order"), F.desc("doc_id"), F.desc("text"))
+    row = F.shiftleft("slice", 32) + F.row_number().over(backwards)
+    before = F.shiftleft(F.pmod(F.col("slice") - 1, F.lit(len(bounds) + 1)), 32) + 1
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.explode(places).alias("place")).select("doc_id", "text", "place.*") \
-        .select("doc_id", "text", "order", F.lag("doc_id").over(in_order).alias("next_id"), F.lag("text").over(in_order).alias("next_text")) \
+        .select("doc_id", "text", "order", row.alias("row"), F.when(F.lead("order").over(backwards) == 0, before).otherwise(row + 1).alias("next_row"),
+                F.lead("text").over(backwards).alias("next_text")) \
         .where("order = 1").drop("order")
 
 
 def edit_resistance(docs: DataFrame) -> DataFrame:
     """Fingerprint every document and a copy of it whose last third is replaced by the start of the next document.
 
-    The next document is the one before it in ``doc_id`` order. Returns
+    The next document is the one before it in ``doc_id`` order. Returns for every row
     ``doc_id``, ``n_chars``, ``edited_sha256``, both fingerprints as text, and the
     likeness of the document's fingerprint to that of its edited copy
     (``near_edited``) and of the next document (``near_next``).
     """
     third = F.floor(F.char_length("text") / 3).cast("int")
     both = with_next(docs).select(
-        "doc_id", "next_id", "text", F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 3) as int))"),
+        "row", "next_row", "doc_id", "text", F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 3) as int))"),
                                               F.substring("next_text", F.lit(1), third)).alias("edited")) \
-        .select("doc_id", "next_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        .select("row", "next_row", "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                 F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("text")),
                                   F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("one")) \
-        .select("doc_id", "next_id", "n_chars", "edited_sha256", "one.*")
-    found = saved(fingerprints(both, _lexicon(docs), ["doc_id", "next_id", "n_chars", "edited_sha256", "is_edited"]), "fingerprints")
+        .select("row", "next_row", "doc_id", "n_chars", "edited_sha256", "one.*")
+    found = saved(fingerprints(both, _lexicon(docs), ["row", "next_row", "doc_id", "n_chars", "edited_sha256", "is_edited"]), "fingerprints")
     whole = found.where("NOT is_edited")
-    edited = found.where("is_edited").select("doc_id", F.col("codes").alias("edited_codes"), F.col("terms").alias("edited_terms"))
-    following = whole.select(F.col("doc_id").alias("next_id"), F.col("codes").alias("next_codes"), F.col("terms").alias("next_terms"))
+    edited = found.where("is_edited").select("row", F.col("codes").alias("edited_codes"), F.col("terms").alias("edited_terms"))
+    following = whole.select(F.col("row").alias("next_row"), F.col("codes").alias("next_codes"), F.col("terms").alias("next_terms"))
 
     def shown(codes: str) -> Column:
         return F.array_join(F.transform(codes, lambda code: F.hex(code.bitwiseAND(F.lit(0xFFFFFFFF)))), ".")
 
-    return whole.join(edited, "doc_id").join(following, "next_id").select(
+    return whole.join(edited, "row").join(following, "next_row").select(
         "doc_id", "n_chars", "edited_sha256", shown("codes").alias("fingerprint"), shown("edited_codes").alias("edited_fingerprint"),
         likeness(F.col("codes"), F.col("terms"), F.col("edited_codes"), F.col("edited_terms")).alias("near_edited"),
         likeness(F.col("codes"), F.col("terms"), F.col("next_codes"), F.col("next_terms")).alias("near_next"))

@@ -59,6 +59,19 @@ def test_fingerprints_outlast_edits(spark, monkeypatch):
     assert rows[len(texts)].fingerprint == rows[len(ODD_TEXTS) + 2].fingerprint
 
 
+def test_every_row_has_a_fingerprint(spark, monkeypatch):
+    monkeypatch.setattr(text_fingerprints, "SLICE_ROWS", 10)
+    monkeypatch.setattr(text_fingerprints, "LEAST_SHARE", 0.0)
+    # Ids that no double can hold, rows without an id, and one row three times under its id and once under another.
+    rows = [(2 ** 60 + 1001 * k, prose(k, 30)) for k in range(60)] + [(None, prose(k, 30)) for k in range(60, 64)] + [(2 ** 60 + 1001 * 7, prose(7, 30))] * 2 + [(5, prose(7, 30))]
+    found = text_fingerprints.edit_resistance(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
+    expected = [(key, hashlib.sha256((text[:len(text) - len(text) // 3] + rows[k - 1][1][:len(text) // 3]).encode()).hexdigest()) for k, (key, text) in enumerate(rows)]
+    assert sorted((str(row.doc_id), row.edited_sha256) for row in found) == sorted((str(key), code) for key, code in expected)
+    assert len({row.fingerprint for row in found if row.doc_id in (5, 2 ** 60 + 1001 * 7)}) == 1
+    assert sum(row.near_next == 1 for row in found) == 2
+
+
 def test_fingerprints_of_one_document_and_none(spark):
     assert [row.near_next for row in text_fingerprints.edit_resistance(documents(spark, ["alone here"])).collect()] == [1.0]
     assert text_fingerprints.edit_resistance(documents(spark, [])).collect() == []
