@@ -2,8 +2,9 @@
 
 Every paragraph gives points for its length and commas to the elements around
 it, fewer the more of its text is links. The element with most points is the
-article; siblings that score well belong to it. Menus, notices, comments and
-the like are known by their tag, role or class and never count.
+article; what stands beside it belongs to it unless it is mostly links. Menus, notices, comments and
+the like are known by their tag, role or class and never count; a wrapper around
+the article may have such a class too and is no part of that kind.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ class _Page:
     """Elements in page order: tag, parent, whether left out; and pieces of text with their element."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.out = ["#page"], [-1], [False]
+        self.tags, self.parents, self.marked = ["#page"], [-1], [False]
         self.pieces: list[tuple[int, str]] = []
         open_, at = [0], 0
         for found in _MARKUP.finditer(html):
@@ -81,11 +82,54 @@ class _Page:
                         if self.tags[open_[depth]] in within:
                             break
                 self.parents.append(open_[-1])
-                self.out.append(self.out[open_[-1]] or _is_boilerplate(tag, found["attributes"]))
+                self.marked.append(_is_boilerplate(tag, found["attributes"]))
                 open_.append(len(self.tags))
                 self.tags.append(tag)
         if at < len(html):
             self.pieces.append((open_[-1], html[at:]))
+        self._unmark_wrappers()
+        self.out = self.below(self.marked)
+
+    def below(self, chosen: list[bool]) -> list[bool]:
+        """Whether each element is chosen or inside a chosen one."""
+        found: list[bool] = []
+        for one, parent in zip(chosen, self.parents):
+            found.append(one or parent >= 0 and found[parent])
+        return found
+
+    def _unmark_wrappers(self) -> None:
+        """Take the mark off elements around the article."""
+        if not any(self.marked):
+            return
+        own = [0] * len(self.tags)
+        for element, piece in self.pieces:
+            if not self.linked(element):
+                own[element] += len(piece.strip())
+        held = own[:]
+        for element in range(len(held) - 1, 0, -1):
+            held[self.parents[element]] += held[element]
+        out, root = self.below(self.marked), 0
+        for tag in ("main", "article"):
+            # Comments and teasers may be articles too: one in a marked part must be twice as long as the others.
+            if found := [element for element, name in enumerate(self.tags) if name == tag]:
+                root = around = max(found, key=lambda element: (held[element] * (1 if out[element] else 2), -element))
+                while around >= 0:
+                    self.marked[around], around = False, self.parents[around]
+        # Text by the innermost marked element around it; 0 stands for none.
+        inside = self.below([element == root for element in range(len(self.tags))])
+        mark, shown = [0] * len(self.tags), [0] * len(self.tags)
+        for element in range(len(self.tags)):
+            mark[element] = element if self.marked[element] else mark[max(self.parents[element], 0)]
+            shown[mark[element]] += own[element] if inside[element] else 0
+        # With next to no text outside marked parts, the one with most of the text is a wrapper, not such a part.
+        for element in range(root + 1, len(self.tags)):
+            if 10 * shown[0] >= held[root]:
+                break
+            if self.marked[element] and inside[element] and 2 * held[element] > held[root]:
+                if self.tags[element] in BOILERPLATE - {"form"}:
+                    break
+                self.marked[element] = False
+                shown[0] += shown[element]
 
     def block(self, element: int) -> int:
         while self.tags[element] in INLINE:
@@ -100,8 +144,8 @@ class _Page:
         return False
 
 
-def _article(page: _Page) -> set[int]:
-    """The elements that the article consists of."""
+def _article(page: _Page) -> tuple[int, set[int]]:
+    """The element that holds the article, and elements in it that do not belong to the article."""
     text: dict[int, list[int]] = {}
     for element, piece in page.pieces:
         if not page.out[element] and (length := len(piece.strip())):
@@ -123,12 +167,17 @@ def _article(page: _Page) -> set[int]:
     around = best
     while around >= 0:
         if page.tags[around] in ("article", "main"):
-            return {around}
+            return around, set()
         around = page.parents[around]
-    return {best} | {
-        element for element in range(1, len(points))
-        if page.parents[element] == page.parents[best] and (
-            points[element] >= max(3, points[best] / 5) or page.tags[element] == "p" and element in text and text[element][2] * 4 < text[element][0])}
+    if best == 0:
+        return best, set()
+    # Headings, lists and short sections may stand beside the container; parts that are mostly links are menus.
+    total = [text.get(element, [0, 0, 0])[::2] for element in range(len(points))]
+    for element in range(len(points) - 1, 0, -1):
+        above = total[page.parents[element]]
+        total[page.parents[element]] = [above[0] + total[element][0], above[1] + total[element][1]]
+    around = page.parents[best]
+    return around, {element for element in range(1, len(points)) if page.parents[element] == around and element != best and 2 * total[element][1] > total[element][0]}
 
 
 def main_text(html: str | None) -> str:
@@ -139,10 +188,10 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     page = _Page(html)
-    article = _article(page)
+    article, others = _article(page)
     inside = [False] * len(page.tags)
     for element, parent in enumerate(page.parents):
-        inside[element] = not page.out[element] and (element in article or parent >= 0 and inside[parent])
+        inside[element] = not page.out[element] and element not in others and (element == article or parent >= 0 and inside[parent])
     parts, last = [], -1
     for element, piece in page.pieces:
         if inside[element]:

@@ -20,6 +20,24 @@ def test_best_container_and_its_siblings():
     assert main_text(html).count("story") == 6 and "links" not in main_text(html)
 
 
+def test_wrappers_with_names_of_boilerplate():
+    story = "<p>A long paragraph, with commas, that tells a story of some length.</p>" * 3
+    side = "<div class='sidebar'><p>Other things</p></div>"
+    for page in (f"<div class='layout has-sidebar'><article>{story}</article>{side}</div>", f"<form><div class='text'>{story}</div>{side}</form>",
+                 f"<article><div class='elementor-widget'>{story}</div>{side}</article>", f"<div class='layout has-sidebar'><div>{story}</div>{side}</div>"):
+        assert main_text(f"<body>{page}</body>").count("story") == 3 and "Other" not in main_text(f"<body>{page}</body>")
+    # Long comments stay out, in articles of their own or not.
+    for comments in (f"<article>{story}</article>", story * 2):
+        assert main_text(f"<body><article>{story}</article><div id='comments'>{comments}</div></body>").count("story") == 3
+
+
+def test_headings_lists_and_quotes_beside_the_best_container():
+    story = "<p>A long paragraph, with commas, that tells a story of some length.</p>" * 3
+    html = f"<body><div><h1>Title</h1><ul><li>Point</li></ul><div>{story}</div><blockquote>Quote</blockquote><section>End</section><ul><li><a href='x'>Menu</a></li></ul></div></body>"
+    text = main_text(html)
+    assert text.startswith("Title Point A long") and text.endswith("length. Quote End")
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain  text"), (4, "u", "<p>open <b>end"), (5, "u", "<a href=\"x>never closed"), (5, "u", "<p></p>"), (6, "u", "<p>x</p>" * 50_000)]
     found = {(row.page_id, row.text[:20], row.n_chars) for row in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
