@@ -6,8 +6,13 @@ one of them holds for all, unless an allow rule names one of them.
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Iterator
+from html import unescape
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,22 +49,42 @@ def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("url").agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), "rule")).alias("best")).select("url", "best.*")
 
 
+def plain_form(url: Column) -> Column:
+    """The address without scheme, ``www.`` or ``m.``, tracking parameters, fragment, ``.html`` and closing slash."""
+    plain = F.concat(F.lit("any://"), F.regexp_replace(host_of(url), r"^(www|m)\.", ""), F.regexp_replace(path_of(url), r"(/|\.html?)$", ""))
+    query = F.regexp_extract(url, r"(?s)\?([^#]*)", 1)
+    wanted = F.array_join(F.array_sort(F.filter(F.split(query, "&"), lambda part: (part != "") & ~part.rlike("^(utm_[a-z]+|ref|fbclid|gclid)="))), "&")
+    return F.concat_ws("?", plain, F.when(wanted != "", wanted))
+
+
+def resolved(url: str, target: str) -> str:
+    """The whole address that ``target``, as written in the page at ``url``, leads to."""
+    target = unescape(target).strip()
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", target):
+        return target
+    try:
+        return urljoin(url, target)
+    except ValueError:  # no valid address
+        return target
+
+
+def _resolved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch([batch.column(0), pa.array(map(resolved, batch.column(0).to_pylist(), batch.column(1).to_pylist()), pa.string())], names=["url", "alias"])
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Pairs of addresses that stand for one page: ``url`` and ``alias``.
 
-    From each page its canonical link and its refresh target, and the plain
-    address that sites redirect to: without scheme, ``www.`` or ``m.``,
-    query, fragment, ``.html`` and closing slash.
+    From each page its canonical link and its refresh target, and for pages and
+    targets the plain address that sites redirect to (see ``plain_form``).
     """
-    url = F.col("url")
-    targets = F.transform(F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1)), lambda found: F.when(
-        found.startswith("//"), F.concat(F.lit("https:"), found)).when(
-        found.startswith("/"), F.concat(F.substring_index(url, "://", 1), F.lit("://"), host_of(url), found)).otherwise(found))
-    plain = F.concat(F.lit("any://"), F.regexp_replace(host_of(url), r"^(www|m)\.", ""), F.regexp_replace(path_of(url), r"(/|\.html?)$", ""))
-    query = F.regexp_extract(url, r"(?s)\?([^#]*)", 1)
-    wanted = F.array_join(F.array_sort(F.filter(F.split(query, "&"), lambda part: (part != "") & ~part.rlike("^(utm_[a-z]+|ref|fbclid|gclid)="))), "&")
-    return pages.where(url.contains("://")).select(
-        "url", F.explode(F.array_append(F.filter(targets, lambda one: one.contains("://")), F.concat_ws("?", plain, F.when(wanted != "", wanted)))).alias("alias"))
+    known = pages.where(F.col("url").contains("://"))
+    targets = known.select("url", F.explode(F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))).alias("target")) \
+        .where("target != ''").mapInArrow(_resolved, "url string, alias string").where(F.col("alias").contains("://"))
+    alias = F.col("alias")
+    return known.select("url", plain_form(F.col("url")).alias("alias")).union(targets.select(F.explode(F.array(
+        F.struct("url", "alias"), F.struct(alias.alias("url"), plain_form(alias).alias("alias")))).alias("link")).select("link.*"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:

@@ -57,3 +57,16 @@ def test_rules_aliases_and_precedence(spark):
         (1, "www.bad.org", "/x", "bad.org/", "block"), (1, "www.bad.org", "/x", "bad.org/", "block"), (2, "bad.org", "/good/1", "bad.org/good/", "allow"),
         (3, "notbad.org", "/x", "-", "allow"), (4, "", "", "-", "allow"), (5, "", "", "-", "allow"), (6, "mirror.net", "/x", "-", "block"),
         (7, "old.net", "/y", "-", "block"), (8, "twice.net", "/", "-", "allow"), (9, "twice.net", "", "-", "allow"), (10, "bad.org", "", "-", "allow")]
+
+
+def test_targets_are_resolved_and_meet_other_forms_of_their_address(spark):
+    rules = spark.createDataFrame([("bad.org/", "block")], "rule string, verdict string")
+    link = "<link rel='canonical' href='{}'>".format
+    rows = [
+        (1, "https://a.com/x/old", link("page.html")), (2, "https://a.com/x/page.html", link("https://bad.org/1")),
+        (3, "https://b.com/", link("http://m.c.com/x")), (4, "https://c.com/x", link("//bad.org/2")),
+        (5, "https://d.com/", link("/y?a=1&amp;b=2")), (6, "https://d.com/y?a=1&b=2", link("https://bad.org/3")),
+        (7, "https://e.com/a/b", link("../z")), (8, "https://e.com/z", link("https://bad.org/4")), (9, "https://f.com/", link("http://[no"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {row.page_id: row.verdict for row in judge_urls(pages, rules, page_links(pages)).collect()}
+    assert found == {**dict.fromkeys(range(1, 9), "block"), 9: "allow"}
