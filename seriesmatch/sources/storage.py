@@ -74,6 +74,20 @@ def save_table(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def save_bucketed(df: DataFrame, job: str, keys: list[str]) -> DataFrame:
+    """Like ``save_table``, with the rows of equal ``keys`` in one bucket, sorted by them.
+
+    Joins and groupings by ``keys`` then read the table without a shuffle, also
+    against another table saved this way.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"{job.replace('-', '_')}_{uuid.uuid4().hex}"
+    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys) \
+        .option("path", output_dir(spark, "intermediate", job)).saveAsTable(name)
+    return spark.table(name)
+
+
 def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
     """Overwrite ``path`` with headerless CSV files globally sorted by ``order``.
 
