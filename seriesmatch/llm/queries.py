@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,15 @@ from seriesmatch.llm import (
     license_scan,
     main_text,
     near_dedup,
+    passage_dedup,
     secret_scan,
     text_fingerprints,
     token_files,
     url_rules,
+    vector_codes,
 )
 from seriesmatch.llm import toxicity as toxicity_model
-from seriesmatch.llm.workspace import new_folder, read_corpus
+from seriesmatch.llm.workspace import new_folder, read_corpus, saved
 
 # Verdicts by host and start of the path.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -80,3 +84,19 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices of every document."""
     return license_scan.scan_licenses(read_corpus(spark, tables_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """16-byte codes of all embeddings, with the squared error of each and of each label, and the codebooks' checksum."""
+    codes, books = vector_codes.compress_vectors(read_corpus(spark, tables_dir, "embeddings"), carried=("label",))
+    codes = saved(codes, "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    checksum = hashlib.sha256(books.text().encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document belong to passages of 35 words that stand elsewhere too, and the rest's checksum."""
+    kept = passage_dedup.remove_repeated_passages(read_corpus(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -64,8 +64,8 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]
         start = stop
 
 
-def word_hashes(texts: pa.Array, separators: np.ndarray, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
-    """Hashes of all words (A-Z lower-cased), and the offsets of each text's words.
+def word_hashes(texts: pa.Array, separators: np.ndarray, prefixes: tuple[int, ...] = (), lower: bool = True) -> tuple[np.ndarray, ...]:
+    """Hashes of all words (A-Z lower-cased if ``lower``), and the offsets of each text's words.
 
     ``prefixes`` adds one array for each of its lengths: the hashes of the
     words' first so many bytes (of the whole word if it is shorter).
@@ -73,7 +73,7 @@ def word_hashes(texts: pa.Array, separators: np.ndarray, prefixes: tuple[int, ..
     data, ends = _bytes_of(texts)
     if not len(data):
         return (np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), *(np.zeros(0, np.uint64) for _ in prefixes))
-    data = _LOWER[data]
+    data = _LOWER[data] if lower else data
     inside = ~separators[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[ends] = True
