@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from seriesmatch.functions import vectors as V
 from seriesmatch.operators.pairs import candidate_pairs
 from seriesmatch.operators.tile_kernel import ROLE_A, ROLE_B, ROLE_BOTH, ROLE_TARGET, Emit, best_shifts_in_tile, score_tile
+from seriesmatch.operators.warping import nearest_warped_in_tile
 
 AGGS = ("avg", "min", "max")
 
@@ -260,6 +261,20 @@ def best_shifts(spark: SparkSession, targets: DataFrame, candidates: DataFrame,
     return per_tile.groupBy("x").agg(F.min_by(F.struct("y", "shift", "cos_sim"), order).alias("best")).select("x", "best.*")
 
 
+def nearest_when_warped(spark: SparkSession, targets: DataFrame, candidates: DataFrame, reach: int = 10) -> DataFrame:
+    """``x, y, distance``: the candidate nearest to each target when time may stretch or shrink by up to ``reach`` positions.
+
+    Series are scaled to length 1 first; those of length 0 are left out. Distances
+    equal in 9 decimals go to the smaller key.
+    """
+    n_c, n_t = _counts(candidates, targets)
+    nb, tb = choose_blocks(n_c, n_t, spark.sparkContext.defaultParallelism, target_block=128)
+    rows = _tile_rows(targets, candidates, "key", "vector", "key", "vector", nb, tb, singles=True)
+    per_tile = rows.repartitionById(nb * tb, "tile").groupBy("tile").applyInPandas(
+        lambda tile: nearest_warped_in_tile(tile, reach), "x string, y string, distance double")
+    return per_tile.groupBy("x").agg(F.min_by(F.struct("y", "distance"), F.struct(F.round("distance", 9), "y")).alias("best")).select("x", "best.*")
+
+
 def kth_largest_scores(spark: SparkSession, targets: DataFrame, candidates: DataFrame,
                        aggs: Sequence[str], k: int, **kw) -> DataFrame:
     """``agg, k, tau``: the k-th largest score of each combiner (NULL if fewer than k)."""

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from seriesmatch.plans import companies, delivered, feeds, preparation, raw_reports, searches
+from seriesmatch.plans import companies, delivered, feeds, page_reports, preparation, price_reports, raw_reports, searches
 
 JOBS = {
     name: getattr(module, name)
-    for module in (raw_reports, feeds, preparation, companies, delivered, searches)
+    for module in (raw_reports, feeds, preparation, companies, delivered, searches, page_reports, price_reports)
     for name in dir(module)
     if not name.startswith("_") and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", None) == module.__name__

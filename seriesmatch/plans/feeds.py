@@ -29,6 +29,22 @@ def price_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.lead("delivered").over(in_order).alias("known_until"))
 
 
+def prices_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock's latest price as it was known on every date between the first and last delivery.
+
+    A version counts from the day it was known, its own trading day at the earliest, until it
+    is corrected or a later day's price comes in. That end is a running minimum over the
+    later days, so no version is compared with dates: each is just repeated for the dates it
+    holds. A stock's versions are bounded by its days and corrections, whatever its number of lines.
+    """
+    dates = read_table(spark, tables_dir, "quote_feed").agg(F.max("delivered").alias("last_date"))
+    later_days = Window.partitionBy("stock").orderBy(F.unix_date("day").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    versions = price_revision_history(spark, tables_dir).withColumn("start", F.greatest("known_from", "day")) \
+        .withColumn("newer", F.min("start").over(later_days)).crossJoin(F.broadcast(dates))
+    last = F.least("last_date", F.date_sub("known_until", 1), F.date_sub("newer", 1))
+    return versions.where(F.col("start") <= last).select("stock", F.explode(F.sequence("start", last)).alias("known_on"), "day", "price")
+
+
 def late_feed_lines(spark: SparkSession, tables_dir: str, max_behind: int = 3) -> DataFrame:
     """Lines delivered when days more than ``max_behind`` trading days later had already arrived.
 

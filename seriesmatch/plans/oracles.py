@@ -500,6 +500,74 @@ scored AS (SELECT x.key AS x, y1, y2, {_cos('x.v[1:800]', 'p.v[1:800]')} AS fit_
 SELECT x, y1, y2, fit_sim, test_sim FROM scored WHERE fit_sim > 0.994"""
 
 
+# ---------------------------------------------------- reports over raw rows
+
+PRICES_AS_KNOWN = f"""WITH history AS ({PRICE_REVISION_HISTORY}),
+dates AS (SELECT CAST(unnest(generate_series(min(delivered), max(delivered), INTERVAL 1 DAY)) AS DATE) AS known_on FROM quote_feed)
+SELECT stock, known_on, day, price FROM dates JOIN history
+  ON day <= known_on AND known_from <= known_on AND coalesce(known_until > known_on, true)
+QUALIFY row_number() OVER (PARTITION BY stock, known_on ORDER BY day DESC) = 1"""
+
+VIEW_BURSTS = f"""WITH daily AS ({DAILY_VIEWS}),
+past AS (SELECT *, min(day) OVER (PARTITION BY article) AS oldest,
+                coalesce(sum(CAST(views AS HUGEINT)) OVER month, 0) AS s, coalesce(sum(CAST(views AS HUGEINT) * views) OVER month, 0) AS q
+         FROM daily WINDOW month AS (PARTITION BY article ORDER BY day RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)),
+hot AS (SELECT article, day FROM past
+        WHERE day - oldest >= 28 AND 28 * views - s > 84 AND (28 * views - s) * (28 * views - s) > 9 * (28 * q - s * s)),
+marked AS (SELECT *, coalesce(day - lag(day) OVER (PARTITION BY article ORDER BY day) > 7, true) AS starts FROM hot),
+numbered AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY article ORDER BY day) AS spell FROM marked),
+spells AS (SELECT article, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS hot_days FROM numbered GROUP BY article, spell)
+SELECT s.article, first_day, last_day, hot_days, CAST(sum(views) AS BIGINT) AS views,
+       first(day ORDER BY views DESC, day) AS peak_day
+FROM spells s JOIN daily d ON d.article = s.article AND day BETWEEN first_day AND last_day GROUP BY ALL"""
+
+WEEKLY_VIEW_SHAPES = f"""WITH {_VIEW_POINTS},
+weeks AS (SELECT article, (rn - 3) // 7 AS week, sum(views) AS total FROM view_points WHERE rn BETWEEN 3 AND 996 GROUP BY ALL HAVING total > 0),
+days AS (SELECT article, week, d, total, coalesce(views, 0) AS views
+         FROM weeks CROSS JOIN range(7) t(d) LEFT JOIN view_points USING (article) WHERE rn = 3 + 7 * week + d
+         UNION ALL
+         SELECT article, week, d, total, 0 FROM weeks CROSS JOIN range(7) t(d)
+         WHERE NOT EXISTS (FROM view_points v WHERE v.article = weeks.article AND v.rn = 3 + 7 * week + d)),
+shapes AS (SELECT article, week, string_agg(CASE WHEN 28 * views > 5 * total THEN 'H' WHEN 28 * views < 3 * total THEN 'L' ELSE 'M' END, '' ORDER BY d) AS shape
+           FROM days GROUP BY ALL)
+SELECT shape, count(*) AS weeks, count(DISTINCT article) AS pages FROM shapes GROUP BY shape HAVING pages >= 2"""
+
+SITE_RELATED_PAGES = f"""WITH {_VIEW_POINTS},
+sizes AS (SELECT article, sqrt(sum(CAST(views AS DOUBLE) * views)) AS size FROM view_points GROUP BY article),
+products AS (SELECT a.article, b.article AS partner, sum(CAST(a.views AS DOUBLE) * b.views) AS product
+             FROM view_points a JOIN view_points b ON a.rn = b.rn AND a.article != b.article WHERE a.views > 0 AND b.views > 0 GROUP BY ALL),
+scored AS (SELECT p.article, partner, product / (a.size * b.size) AS cos_sim
+           FROM products p JOIN sizes a ON a.article = p.article JOIN sizes b ON b.article = partner)
+SELECT article, partner, CAST(row_number() OVER (PARTITION BY article ORDER BY round(cos_sim, 9) DESC, partner) AS INTEGER) AS rank, cos_sim
+FROM scored QUALIFY rank <= 10"""
+
+
+def _view_run(name: str, rows: str) -> str:
+    return f"""
+{name} AS (
+  WITH kept AS (SELECT DISTINCT article, stamp, views, shard FROM view_feed WHERE article IS NOT NULL AND {rows}),
+  keys AS (SELECT DISTINCT article FROM kept ORDER BY article LIMIT 1000),
+  days AS (SELECT DATE '2021-01-18' + CAST(d AS INTEGER) AS day FROM range(7) t(d))
+  SELECT article, day, CAST(coalesce(sum(views) FILTER (views >= 0), 0) AS BIGINT) AS views
+  FROM keys CROSS JOIN days LEFT JOIN (SELECT article, {_SDAY} AS day, views FROM kept) USING (article, day) GROUP BY ALL)"""
+
+
+VIEW_RUN_CHANGES = f"""WITH {_view_run('early', "delivered <= DATE '2021-01-25'")}, {_view_run('late', 'true')}
+SELECT article, day, CASE WHEN e.views IS NULL THEN 'added' WHEN l.views IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       e.views AS before, l.views AS after
+FROM early e FULL JOIN late l USING (article, day) WHERE e.views IS DISTINCT FROM l.views"""
+
+FILL_METHOD_CHECK = f"""WITH prices AS (SELECT *, row_number() OVER (PARTITION BY stock ORDER BY day) AS i
+  FROM ({DAILY_PRICES.replace('price IS NOT NULL', 'price > 0 AND isfinite(price)')})),
+found AS (SELECT CAST(n AS INTEGER) AS hidden, t.price, p.price AS earlier,
+                 {_round5('p.price + (q.price - p.price) * (t.day - p.day) / (q.day - p.day)')} AS line
+          FROM range(1, 6) r(n) JOIN prices p ON true JOIN prices q ON q.stock = p.stock AND q.i = p.i + n + 1
+          JOIN prices t ON t.stock = p.stock AND t.i > p.i AND t.i < q.i)
+SELECT hidden, method, count(*) AS estimates, avg(abs(estimate - price) / price) AS mean_error, max(abs(estimate - price) / price) AS max_error
+FROM (SELECT hidden, price, 'linear' AS method, line AS estimate FROM found UNION ALL SELECT hidden, price, 'forward', earlier FROM found)
+GROUP BY hidden, method"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every job whose result SQL can state."""
     return {
@@ -566,4 +634,10 @@ def oracle_queries() -> dict[str, str]:
         "score_histogram_per_target": SCORE_HISTOGRAM_PER_TARGET,
         "lead_lag_search": LEAD_LAG_SEARCH,
         "match_holdout_check": MATCH_HOLDOUT_CHECK,
+        "prices_as_known": PRICES_AS_KNOWN,
+        "view_bursts": VIEW_BURSTS,
+        "weekly_view_shapes": WEEKLY_VIEW_SHAPES,
+        "site_related_pages": SITE_RELATED_PAGES,
+        "view_run_changes": VIEW_RUN_CHANGES,
+        "fill_method_check": FILL_METHOD_CHECK,
     }

@@ -95,7 +95,7 @@ def most_viewed(raw_views: DataFrame, n: int = N_SERIES, cal: Calendar = DEFAULT
     return top_keys(view_totals(raw_views, cal), "article", "total", n, rank_col="rank")
 
 
-def _zero_filled(keys: DataFrame, points: DataFrame, cal: Calendar) -> DataFrame:
+def zero_filled(keys: DataFrame, points: DataFrame, cal: Calendar) -> DataFrame:
     g = grid(keys.select("article"), "article", cal, padded=False, with_day=False)
     return g.join(points, ["article", "rn"], "left").select(
         "article", "rn", F.coalesce("views", F.lit(0)).cast("bigint").alias("views")
@@ -106,7 +106,7 @@ def view_series(raw_views: DataFrame, n: int = N_SERIES, cal: Calendar = DEFAULT
     """``article, rn, views`` for the ``n`` smallest article keys, zero-filled."""
     keys = storage.save_table(first_keys(raw_views, "article", n), "first-pages")
     points = daily_view_points(keep_keys(raw_views, keys, "article"), cal)
-    return _zero_filled(keys, points, cal)
+    return zero_filled(keys, points, cal)
 
 
 def top_view_series(raw_views: DataFrame, n: int = N_SERIES, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -114,7 +114,7 @@ def top_view_series(raw_views: DataFrame, n: int = N_SERIES, cal: Calendar = DEF
     points = daily_view_points(raw_views, cal)
     totals = points.groupBy("article").agg(F.sum("views").alias("total"))
     keys = top_keys(totals, "article", "total", n).select("article")
-    return _zero_filled(keys, keep_keys(points, keys, "article"), cal)
+    return zero_filled(keys, keep_keys(points, keys, "article"), cal)
 
 
 # ------------------------------------------------------------- written jobs

@@ -120,6 +120,11 @@ def lead_lag_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.best_shifts(spark, *_inputs(spark, tables_dir), reach=30)
 
 
+def time_warped_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every stock, the page that follows its price most closely when time may stretch or shrink by up to 10 days."""
+    return S.nearest_when_warped(spark, *_inputs(spark, tables_dir), reach=10)
+
+
 def match_holdout_check(spark: SparkSession, tables_dir: str, seen: int = 800) -> DataFrame:
     """Average-pair matches on the first ``seen`` positions, and their score on the later ones.
 

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("quotes", "pageviews", "stock_points", "article_points", "quiet_points", "quote_feed")
+TABLES = ("quotes", "pageviews", "stock_points", "article_points", "quiet_points", "quote_feed", "view_feed")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
