@@ -19,8 +19,8 @@ LEAST_SHARE, MOST_SHARE = 0.001, 0.1
 # Subset k holds one term in 2, 4, 8, ... of the lexicon: PER_LEVEL subsets of each density.
 LEVELS, PER_LEVEL = 8, 8
 SUBSETS = LEVELS * PER_LEVEL
-# Documents placed next to each other in one task.
-SLICE_ROWS = 20_000
+# Documents placed next to each other in one task, and the most slices: their bounds are part of the query.
+SLICE_ROWS, MOST_SLICES = 2_000, 10_000
 
 
 def _lexicon(docs: DataFrame) -> DataFrame:
@@ -38,9 +38,12 @@ def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataF
 
     Distinct hashes are combined by exclusive or, which gives the same for any
     order, so no term list is sorted or gathered. A text without lexicon terms
-    has the hash of the whole text in every place.
+    has the hash of the whole text in every place. If ``texts`` is partitioned by some
+    of ``keys``, no row moves.
     """
-    found = texts.select(*keys, F.hash("text").alias("whole"), F.explode_outer(terms_of(F.col("text"))).alias("term")).join(F.broadcast(lexicon), "term", "left")
+    terms = texts.select(*keys, F.hash("text").alias("whole"), F.posexplode_outer(terms_of(F.col("text"))).alias("place", "term"))
+    # Terms outside the lexicon change no hash; each text's first row keeps it in the result.
+    found = terms.join(F.broadcast(lexicon), "term", "left").where("code IS NOT NULL OR coalesce(place, 0) = 0")
     codes = [F.bit_xor(F.when(F.getbit("members", F.lit(k)) == 1, F.col("code")).otherwise(F.lit(0))).alias(f"c{k}") for k in range(SUBSETS)]
     return found.groupBy(*keys, "whole").agg(F.count("code").alias("terms"), *codes).select(
         *keys, "terms", F.when(F.col("terms") > 0, F.array(*[f"c{k}" for k in range(SUBSETS)]))
@@ -72,7 +75,7 @@ def _slice(bounds: list[int]) -> tuple[Column, Column]:
 
 
 def with_next(docs: DataFrame) -> DataFrame:
-    """``row`` (a number of its own for every row), ``doc_id``, ``text``, and ``next_row`` and ``next_text`` of the document before it.
+    """``slice``, ``row`` (a number of its own for every row), ``doc_id``, ``text``, and ``next_row`` and ``next_text`` of the document before it.
 
     The order is that of ``doc_id``, then ``text``, with null ids first; the
     first document's next is the last one. Documents are dealt to slices of
@@ -82,7 +85,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     one slice. Null texts are empty.
     """
     count, last = docs.agg(F.count("*"), F.max("doc_id")).first()
-    slices, known = count // SLICE_ROWS + 1, docs.where("doc_id IS NOT NULL")
+    slices, known = min(count // SLICE_ROWS + 1, MOST_SLICES), docs.where("doc_id IS NOT NULL")
     cuts = known.approxQuantile("doc_id", [k / slices for k in range(1, slices)], 0.1 / slices) if slices > 1 else []
     # Quantiles are doubles and miss most ids above 2^53, so the largest id up to each of them is the bound.
     near, _ = _slice(sorted({min(int(cut), 2 ** 63 - 1) for cut in cuts}))
@@ -90,17 +93,17 @@ def with_next(docs: DataFrame) -> DataFrame:
     own, at_bound = _slice(bounds)
 
     def place(number: Column, order: int) -> Column:
-        return F.struct(number.cast("long").alias("slice"), F.lit(order).alias("order"))
+        return F.struct(number.cast("int").alias("slice"), F.lit(order).alias("order"))
 
     places = F.when(at_bound, F.array(place(own, 1), place(own + 1, 0))) \
         .when(F.col("doc_id").eqNullSafe(F.lit(last)), F.array(place(own, 1), place(F.lit(0), 0))) \
         .otherwise(F.array(place(own, 1)))
     # Rows count from the end of their slice: the one in front of a slice is number 1 of the slice before.
     backwards = Window.partitionBy("slice").orderBy(F.desc("order"), F.desc("doc_id"), F.desc("text"))
-    row = F.shiftleft("slice", 32) + F.row_number().over(backwards)
-    before = F.shiftleft(F.pmod(F.col("slice") - 1, F.lit(len(bounds) + 1)), 32) + 1
+    row = F.shiftleft(F.col("slice").cast("long"), 32) + F.row_number().over(backwards)
+    before = F.shiftleft(F.pmod(F.col("slice").cast("long") - 1, F.lit(len(bounds) + 1)), 32) + 1
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.explode(places).alias("place")).select("doc_id", "text", "place.*") \
-        .select("doc_id", "text", "order", row.alias("row"), F.when(F.lead("order").over(backwards) == 0, before).otherwise(row + 1).alias("next_row"),
+        .repartitionById(len(bounds) + 1, "slice").select("slice", "doc_id", "text", "order", row.alias("row"), F.when(F.lead("order").over(backwards) == 0, before).otherwise(row + 1).alias("next_row"),
                 F.lead("text").over(backwards).alias("next_text")) \
         .where("order = 1").drop("order")
 
@@ -115,13 +118,13 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
     """
     third = F.floor(F.char_length("text") / 3).cast("int")
     both = with_next(docs).select(
-        "row", "next_row", "doc_id", "text", F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 3) as int))"),
+        "slice", "row", "next_row", "doc_id", "text", F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 3) as int))"),
                                               F.substring("next_text", F.lit(1), third)).alias("edited")) \
-        .select("row", "next_row", "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        .select("slice", "row", "next_row", "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                 F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), F.col("text").alias("text")),
                                   F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("one")) \
-        .select("row", "next_row", "doc_id", "n_chars", "edited_sha256", "one.*")
-    found = saved(fingerprints(both, _lexicon(docs), ["row", "next_row", "doc_id", "n_chars", "edited_sha256", "is_edited"]), "fingerprints")
+        .select("slice", "row", "next_row", "doc_id", "n_chars", "edited_sha256", "one.*")
+    found = saved(fingerprints(both, _lexicon(docs), ["slice", "row", "next_row", "doc_id", "n_chars", "edited_sha256", "is_edited"]).drop("slice"), "fingerprints")
     whole = found.where("NOT is_edited")
     edited = found.where("is_edited").select("row", F.col("codes").alias("edited_codes"), F.col("terms").alias("edited_terms"))
     following = whole.select(F.col("row").alias("next_row"), F.col("codes").alias("next_codes"), F.col("terms").alias("next_terms"))

@@ -50,8 +50,8 @@ def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def plain_form(url: Column) -> Column:
-    """The address without scheme, ``www.`` or ``m.``, tracking parameters, fragment, ``.html`` and closing slash."""
-    plain = F.concat(F.lit("any://"), F.regexp_replace(host_of(url), r"^(www|m)\.", ""), F.regexp_replace(path_of(url), r"(/|\.html?)$", ""))
+    """The address without scheme, ``www.`` or ``m.`` (unless one label would be left), tracking parameters, fragment, ``.html`` and closing slash."""
+    plain = F.concat(F.lit("any://"), F.regexp_replace(host_of(url), r"^(www|m)\.(?=[^.]+\.[^.])", ""), F.regexp_replace(path_of(url), r"(/|\.html?)$", ""))
     query = F.regexp_extract(url, r"(?s)\?([^#]*)", 1)
     wanted = F.array_join(F.array_sort(F.filter(F.split(query, "&"), lambda part: (part != "") & ~part.rlike("^(utm_[a-z]+|ref|fbclid|gclid)="))), "&")
     return F.concat_ws("?", plain, F.when(wanted != "", wanted))

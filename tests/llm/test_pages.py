@@ -70,3 +70,9 @@ def test_targets_are_resolved_and_meet_other_forms_of_their_address(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {row.page_id: row.verdict for row in judge_urls(pages, rules, page_links(pages)).collect()}
     assert found == {**dict.fromkeys(range(1, 9), "block"), 9: "allow"}
+
+
+def test_short_hosts_are_not_taken_for_prefixes(spark):
+    rules = spark.createDataFrame([("www.com/", "block")], "rule string, verdict string")
+    pages = spark.createDataFrame([(1, "https://www.com/", ""), (2, "https://m.com/", ""), (3, "https://com/", "")], "page_id long, url string, html string")
+    assert {row.page_id: row.verdict for row in judge_urls(pages, rules, page_links(pages)).collect()} == {1: "block", 2: "allow", 3: "allow"}
