@@ -542,6 +542,12 @@ SELECT article, partner, CAST(row_number() OVER (PARTITION BY article ORDER BY r
 FROM scored QUALIFY rank <= 10"""
 
 
+CLOSED_DAILY_VIEWS = f"""WITH feed AS (SELECT delivered, article, stamp, {_SDAY} AS day, views, shard FROM view_feed WHERE article IS NOT NULL AND {_SDAY} IS NOT NULL),
+closed AS (SELECT d.day, min(f.delivered) AS closed FROM (SELECT DISTINCT day FROM feed) d JOIN (SELECT DISTINCT delivered, day FROM feed) f ON f.day >= d.day + 3 GROUP BY d.day)
+SELECT article, day, CAST(coalesce(sum(views) FILTER (views >= 0), 0) AS BIGINT) AS views
+FROM (SELECT DISTINCT article, stamp, day, views, shard FROM feed JOIN closed USING (day) WHERE delivered <= closed) GROUP BY article, day"""
+
+
 def _view_run(name: str, rows: str) -> str:
     return f"""
 {name} AS (

@@ -9,6 +9,8 @@ from seriesmatch.operators.selection import dense_ids
 from seriesmatch.operators.tile_kernel import Emit
 from seriesmatch.plans import preparation, searches
 from seriesmatch.sources import storage
+from seriesmatch.sources.tables import SCHEMAS
+from seriesmatch.streaming.views import closed_daily_views
 
 
 def test_results_outlast_later_jobs(spark, data_dir):
@@ -58,3 +60,26 @@ def test_odd_keys_survive_the_csv_hand_off(spark, tmp_path, key):
     df = spark.createDataFrame([(key, 1, 2.5), (None, 2, None)], "stock string, rn int, price double")
     storage.write_sorted_csv(df, f"{tmp_path}/series", ["rn"])
     assert sorted(map(tuple, storage.read_csv(spark, f"{tmp_path}/series", df.schema).collect()), key=lambda row: row[1]) == [(key, 1, 2.5), (None, 2, None)]
+
+
+def test_days_close_once_and_a_restart_goes_on(spark, tmp_path):
+    """Each delivery is one file; rows for a closed day are dropped from the next delivery on."""
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+
+    def deliver(*rows):
+        rows = [(None, article, stamp, views, shard) for article, stamp, views, shard in rows]
+        spark.createDataFrame(rows, SCHEMAS["view_feed"]).coalesce(1).write.mode("append").parquet(landing)
+
+    def closed():
+        return sorted((r.article, r.day.day, r.views) for r in closed_daily_views(spark, landing, state).collect())
+
+    deliver(("A", "2021010100", 5, 1), ("A", "2021010100", 5, 1), ("A", "2021010123", -1, 1), ("B", "2021010210", 1, 1))
+    deliver(("A", "2021010100", 5, 1), ("A", "2021010105", 2, 1), ("A", "bad", 9, 1), (None, "2021013100", 1, 1), ("B", "2021010300", 1, 1))
+    assert closed() == []
+    # Day 1 closes here, with its last row; day 2 stays open.
+    deliver(("A", "2021010400", 7, 1), ("C", "2021010123", 4, 1))
+    deliver(("C", "2021010122", 100, 1), ("B", "2021010211", 2, 1))
+    assert closed() == [("A", 1, 7), ("C", 1, 4)]
+    deliver(("B", "2021010600", 1, 1), ("A", "2021010107", 100, 1))
+    deliver(("B", "2021010212", 100, 1))
+    assert closed() == [("A", 1, 7), ("B", 2, 3), ("B", 3, 1), ("C", 1, 4)]
