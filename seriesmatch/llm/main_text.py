@@ -10,6 +10,7 @@ the article may have such a class too and is no part of that kind.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -19,14 +20,15 @@ from pyspark.sql import DataFrame
 # A comment, an element whose content is no markup, or one tag (quoted attribute values may hold ">").
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|math|object)\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|annotation-xml|annotation|object)\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
     r"|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 # Elements without an end tag, and elements inside a line of text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+                   "math mfrac mi mn mo mover mrow ms msqrt mstyle msub msubsup msup mtext munder semantics".split())
 # Elements that are never part of an article, and words of classes, ids and roles that mark such parts.
 BOILERPLATE = frozenset("head nav header footer aside form button select dialog menu".split())
 BOILERPLATE_NAMES = frozenset(
@@ -38,6 +40,9 @@ _ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "body": ({"head"}, {"html"})}
 _PARAGRAPH = ({"p"}, {"article", "section", "div", "li", "td", "th", "blockquote", "main", "body"})
 
+# Stands for "<" where no tag can follow.
+_LESS = "\ufdd0"
+
 
 def _is_boilerplate(tag: str, attributes: str) -> bool:
     if tag in BOILERPLATE:
@@ -49,10 +54,19 @@ def _is_boilerplate(tag: str, attributes: str) -> bool:
 
 
 class _Page:
-    """Elements in page order: tag, parent, whether left out; and pieces of text with their element."""
+    """Elements in page order: tag, parent, block around, whether in a link, whether left out; and pieces of text with their element."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.marked = ["#page"], [-1], [False]
+        self.tags, self.parents, self.marked, self.blocks, self.links = ["#page"], [-1], [False], [0], [False]
+        # No tag ends after the last ">", so nothing there is searched for one.
+        last = html.rfind(">") + 1
+        html = html[:last] + html[last:].partition("<!--")[0].replace("<", _LESS)
+        named: Counter[str] = Counter()
+
+        def close(depth: int) -> None:
+            named.subtract(self.tags[element] for element in open_[depth:])
+            del open_[depth:]
+
         self.pieces: list[tuple[int, str]] = []
         open_, at = [0], 0
         for found in _MARKUP.finditer(html):
@@ -63,9 +77,9 @@ class _Page:
             if not tag:
                 continue
             if found["end"]:
-                for depth in range(len(open_) - 1, 0, -1):
+                for depth in range(len(open_) - 1, 0, -1) if named[tag] else ():
                     if self.tags[open_[depth]] == tag:
-                        del open_[depth:]
+                        close(depth)
                         break
                     if tag in INLINE and self.tags[open_[depth]] not in INLINE:
                         break
@@ -75,13 +89,16 @@ class _Page:
             else:
                 if tag not in INLINE:
                     ended, within = _ENDS.get(tag, _PARAGRAPH)
-                    for depth in range(len(open_) - 1, 0, -1):
+                    for depth in range(len(open_) - 1, 0, -1) if any(named[one] for one in ended) else ():
                         if self.tags[open_[depth]] in ended:
-                            del open_[depth:]
+                            close(depth)
                             break
                         if self.tags[open_[depth]] in within:
                             break
                 self.parents.append(open_[-1])
+                self.blocks.append(self.blocks[open_[-1]] if tag in INLINE else len(self.tags))
+                self.links.append(tag == "a" or tag in INLINE and self.links[open_[-1]])
+                named[tag] += 1
                 self.marked.append(_is_boilerplate(tag, found["attributes"]))
                 open_.append(len(self.tags))
                 self.tags.append(tag)
@@ -103,7 +120,7 @@ class _Page:
             return
         own = [0] * len(self.tags)
         for element, piece in self.pieces:
-            if not self.linked(element):
+            if not self.links[element]:
                 own[element] += len(piece.strip())
         held = own[:]
         for element in range(len(held) - 1, 0, -1):
@@ -131,28 +148,16 @@ class _Page:
                 self.marked[element] = False
                 shown[0] += shown[element]
 
-    def block(self, element: int) -> int:
-        while self.tags[element] in INLINE:
-            element = self.parents[element]
-        return element
-
-    def linked(self, element: int) -> bool:
-        while self.tags[element] in INLINE:
-            if self.tags[element] == "a":
-                return True
-            element = self.parents[element]
-        return False
-
 
 def _article(page: _Page) -> tuple[int, set[int]]:
     """The element that holds the article, and elements in it that do not belong to the article."""
     text: dict[int, list[int]] = {}
     for element, piece in page.pieces:
         if not page.out[element] and (length := len(piece.strip())):
-            counts = text.setdefault(page.block(element), [0, 0, 0])
+            counts = text.setdefault(page.blocks[element], [0, 0, 0])
             counts[0] += length
             counts[1] += piece.count(",") + piece.count("،") + piece.count("、") + piece.count(",")
-            counts[2] += length if page.linked(element) else 0
+            counts[2] += length if page.links[element] else 0
     points = [0.0] * len(page.tags)
     for block, (length, commas, links) in text.items():
         given = (1 + commas + min(length / 100, 3)) * (1 - links / length)
@@ -195,10 +200,11 @@ def main_text(html: str | None) -> str:
     parts, last = [], -1
     for element, piece in page.pieces:
         if inside[element]:
-            block = page.block(element)
-            parts.append(piece if block == last else " " + piece)
+            block = page.blocks[element]
+            # Decoded one by one: a reference never runs on into the next element.
+            parts += ("" if block == last else " ", unescape(piece.replace(_LESS, "<")))
             last = block
-    return " ".join(unescape("".join(parts)).split())
+    return " ".join("".join(parts).split())
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

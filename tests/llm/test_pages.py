@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from seriesmatch.llm.main_text import extract_main_text, main_text
 from seriesmatch.llm.url_rules import judge_urls, page_links
 
@@ -76,3 +80,16 @@ def test_short_hosts_are_not_taken_for_prefixes(spark):
     rules = spark.createDataFrame([("www.com/", "block")], "rule string, verdict string")
     pages = spark.createDataFrame([(1, "https://www.com/", ""), (2, "https://m.com/", ""), (3, "https://com/", "")], "page_id long, url string, html string")
     assert {row.page_id: row.verdict for row in judge_urls(pages, rules, page_links(pages)).collect()} == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_formulas_and_references_beside_elements():
+    assert main_text("<p>Let <math><mi>x</mi><annotation>\\TeX x</annotation></math>, then, be small.</p>") == "Let x, then, be small."
+    assert main_text("<p>AT&<b>copy</b> &copy; &amp;lt; a&nbsp;b</p>") == "AT&copy © &lt; a b"
+    assert main_text("<p>One</p> 1 <2 <!-- two") == "One 1 <2"
+
+
+@pytest.mark.parametrize("piece", ["<b>word ", "<a word ", "<b>word</i> ", "<b><h1>word</h1>", "<div>word "])
+def test_malformed_pages_take_time_in_proportion_to_their_length(piece):
+    start = time.perf_counter()
+    assert main_text(piece * (1_000_000 // len(piece))).count("word") == 1_000_000 // len(piece)
+    assert time.perf_counter() - start < 30
