@@ -26,15 +26,20 @@ from seriesmatch.llm.workspace import saved
 REPLACEMENT = "[secret removed]"
 # Labelled findings that a forest is trained on, at most.
 TRAINING_FINDINGS = 20_000
-# Share of all documents that must have a word for it to count as a dictionary word.
-DICTIONARY_SHARE = 0.001
-
-# A value given to something named like a credential, and a longer run of key characters with a digit.
-_NAMED = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|auth)[\"']?\s*[=:]\s*[\"']?([^\s\"'<>]{6,})")
-_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+={0,2}")
+# Share and number of documents that must have a word for it to count as a dictionary word.
+DICTIONARY_SHARE, DICTIONARY_DOCUMENTS = 0.001, 3
+
+# A value given to something named like a credential, whatever stands before and after that name (DB_PASSWORD, SECRET_KEY),
+# and a longer run of key characters with a digit, or one long enough to be random with letters of both cases.
+_NAMED = re.compile(
+    r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential)s?(?:[_-][a-z0-9]++)*+"
+    r"[\"']?\s*[=:]\s*[\"']?([^\s\"'<>]{6,})")
+_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+|(?=[A-Za-z]*?[a-z][A-Z])[A-Za-z+/_-]{24,}+)={0,2}")
 _CREDENTIAL_WORDS = re.compile(r"(?i)password|passwd|pwd|secret|token|key|auth|credential|bearer")
 # Key formats of well-known issuers.
 _ISSUED = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{24,}")
+# Place of the share of dictionary words among the features.
+KNOWN = 9
 FINDINGS = "doc_id long, text_key long, first int, length int, features array<double>, label double"
 
 
@@ -70,13 +75,24 @@ def describe(text: str, start: int, end: int, dictionary: set[int]) -> list[floa
         float(_CREDENTIAL_WORDS.search(before) is not None), float(re.search(r"[=:]\s*[\"']?$", before) is not None)]
 
 
-def rule_label(text: str, start: int, end: int) -> float | None:
-    """A label for clear cases: 1 for issued keys and mixed values of named credentials, 0 for plain numbers and words, else none."""
+def rule_label(text: str, start: int, end: int, known: float) -> float | None:
+    """A label for clear cases, else none.
+
+    1 for issued keys, and for credentials that mix letters with digits or their cases, or
+    that are assigned (``password=...``) without being dictionary words (``known`` is
+    their share); 0 for dictionary words after a credential's name, and for plain numbers
+    without one. What follows ``token:`` may be a secret or the next word of a sentence.
+    """
     value = text[start:end]
-    mixed = re.search(r"\d", value) and re.search(r"[A-Za-z]", value)
-    if _ISSUED.fullmatch(value) or mixed and any(match.start(1) == start for match in _NAMED.finditer(text, max(0, start - 40), end)):
+    if _ISSUED.fullmatch(value):
+        return 1.0
+    if not any(match.start(1) == start for match in _NAMED.finditer(text, max(0, start - 60), end)):
+        return 0.0 if value.isdigit() else None
+    if re.search(r"\d", value) and re.search(r"[A-Za-z]", value) or re.search(r"[a-z][A-Z].*[a-z][A-Z]", value):
         return 1.0
-    return None if mixed else 0.0
+    if known > 0.8:
+        return 0.0
+    return 1.0 if re.search(r"=[\"']?$", text[max(0, start - 2):start]) else None
 
 
 def _found(batches: Iterator[pa.RecordBatch], dictionary: set[int]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +102,9 @@ def _found(batches: Iterator[pa.RecordBatch], dictionary: set[int]) -> Iterator[
             text = text.as_py() or ""
             spans = candidates(text)
             key = xxhash.xxh64_intdigest(text.encode(), 42) if spans else 0
-            rows += [(doc_id, key - (key >> 63 << 64), start, end - start, describe(text, start, end, dictionary), rule_label(text, start, end)) for start, end in spans]
+            for start, end in spans:
+                features = describe(text, start, end, dictionary)
+                rows.append((doc_id, key - (key >> 63 << 64), start, end - start, features, rule_label(text, start, end, features[KNOWN])))
         columns = list(zip(*rows)) or [()] * 6
         yield pa.record_batch([pa.array(column, kind) for column, kind in zip(
             columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.float64()), pa.float64()))],
@@ -96,7 +114,7 @@ def _found(batches: Iterator[pa.RecordBatch], dictionary: set[int]) -> Iterator[
 def find_candidates(docs: DataFrame) -> DataFrame:
     """One row per candidate in ``docs``: ``doc_id``, ``text_key`` (hash of the text), place, ``features`` and rule ``label``."""
     dictionary = docs.sparkSession.sparkContext.broadcast(
-        {row[0] % (1 << 64) for row in terms_between(docs, DICTIONARY_SHARE, 1.0).select("term").toLocalIterator()})
+        {row[0] % (1 << 64) for row in terms_between(docs, DICTIONARY_SHARE, 1.0).where(F.col("documents") >= DICTIONARY_DOCUMENTS).select("term").toLocalIterator()})
     return saved(docs.select("doc_id", "text").mapInArrow(lambda batches: _found(batches, dictionary.value), FINDINGS), "findings")
 
 
