@@ -32,10 +32,12 @@ DICTIONARY_SHARE, DICTIONARY_DOCUMENTS = 0.001, 3
 # A value given to something named like a credential, whatever stands before and after that name (DB_PASSWORD, SECRET_KEY),
 # and a longer run of key characters with a digit, or one long enough to be random with letters of both cases.
 _NAMED = re.compile(
-    r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential)s?(?:[_-][a-z0-9]++)*+"
+    r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential)s?(?:[_-][a-z0-9]++){0,3}+"
     r"[\"']?\s*[=:]\s*[\"']?([^\s\"'<>]{6,})")
-_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+|(?=[A-Za-z]*?[a-z][A-Z])[A-Za-z+/_-]{24,}+)={0,2}")
+_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{12})(?:(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+|(?=[A-Za-z]*?[a-z][A-Z])[A-Za-z+/_-]{24,}+)={0,2}")
 _CREDENTIAL_WORDS = re.compile(r"(?i)password|passwd|pwd|secret|token|key|auth|credential|bearer")
+# One of these stands in every name that _NAMED knows; texts without them are not searched for one.
+_STEMS = ("pass", "pwd", "secret", "token", "key", "auth", "credential")
 # Key formats of well-known issuers.
 _ISSUED = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{24,}")
 # Place of the share of dictionary words among the features.
@@ -45,7 +47,9 @@ FINDINGS = "doc_id long, text_key long, first int, length int, features array<do
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Start and end of each candidate, in order and without overlaps."""
-    spans = sorted({match.span(1) for match in _NAMED.finditer(text)} | {match.span() for match in _RANDOM.finditer(text)})
+    lower = text.lower()
+    named = _NAMED.finditer(text) if any(stem in lower for stem in _STEMS) else ()
+    spans = sorted({match.span(1) for match in named} | {match.span() for match in _RANDOM.finditer(text)})
     kept: list[tuple[int, int]] = []
     for start, end in spans:
         if kept and start < kept[-1][1]:
