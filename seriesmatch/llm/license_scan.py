@@ -3,30 +3,25 @@
 Words that a stretch of text and a template both have once are anchors. The
 longest run of anchors in the same order is kept, and the gaps between them are
 aligned the same way. The share of the template's words that find a partner is
-its coverage.
+its coverage. The words that tell a license from its relatives must all find
+partners that follow one another.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from seriesmatch.llm.license_texts import license_wordings
 from seriesmatch.llm.words import PUNCTUATION, chunks, word_hashes
 
-# Notices as they stand in works, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-}
 # Share of a template's words that a stretch must have, in any order, to be aligned.
 LEAST_SHARED = 0.6
 FOUND = "doc_id long, licenses array<struct<license:string,coverage:double,first:int,last:int>>"
@@ -67,49 +62,92 @@ def aligned(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+class _Template(NamedTuple):
+    license: str
+    words: np.ndarray
+    # First and last place of each run of telling words.
+    telling: list[tuple[int, int]]
+
+
+def _templates(wordings: list[tuple[str, str]]) -> tuple[np.ndarray, list[_Template]]:
+    """Sorted hashes of all words, and the templates with each word as its place among them."""
+    split = [(name, *word_hashes(pa.array(re.split(r"\[\[|\]\]", text)), PUNCTUATION)) for name, text in wordings]
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(hashes for _, hashes, _ in split)]))
+    return known, [_Template(name, np.searchsorted(known, hashes), [(int(start), int(stop) - 1) for start, stop in zip(ends[1::2], ends[2::2])])
+                   for name, hashes, ends in split if len(hashes)]
+
+
 def _stretches(known: np.ndarray, size: int) -> Iterator[int]:
-    """Starts of the stretches of ``size`` words with most known words, one for each dense region."""
+    """Starts of stretches of ``size`` words with most known words, densest first, none over another."""
+    size = min(size, len(known))
     total = np.concatenate([[0], np.cumsum(known)])
-    shared = total[min(size, len(known)):] - total[:len(total) - min(size, len(known))]
+    shared = total[size:] - total[:len(total) - size]
     dense = np.flatnonzero(shared >= LEAST_SHARED * size)
-    for region in np.split(dense, np.flatnonzero(np.diff(dense) > size) + 1) if len(dense) else []:
-        while len(region):
-            best = int(region[np.argmax(shared[region])])
-            yield best
-            region = region[region >= best + size]
+    taken = bytearray(len(shared) + size)
+    for at in dense[np.argsort(-shared[dense], kind="stable")].tolist():
+        if not taken[at]:
+            yield at
+            first = max(0, at - size + 1)
+            taken[first:at + size] = b"\1" * (at + size - first)
+
+
+def _notices(own: np.ndarray, templates: list[_Template], coverage: float) -> list[dict]:
+    """Notices in one text, whose words are places among the known words (-1: unknown)."""
+    found = []
+    for template in templates:
+        size = len(template.words)
+        member = np.zeros(max(own.max(), template.words.max()) + 2, dtype=bool)
+        member[template.words] = True
+        for at in _stretches(member[own], size):
+            left, right = max(0, at - size // 4), at + size + size // 4 + 1
+            pairs = aligned(own[left:right].tolist(), template.words.tolist())
+            partner = {y: left + x for x, y in pairs}
+            together = all(first in partner and last in partner and all(partner.get(y) == partner[first] + y - first for y in range(first, last + 1))
+                           for first, last in template.telling)
+            if pairs and together and len(pairs) >= coverage * size:
+                found.append((template, partner))
+    # A notice whose telling words a longer one has matched too is part of that one.
+    notices, covered = [], bytearray(len(own))
+    for template, partner in sorted(found, key=lambda one: (-len(one[1]), one[0].license)):
+        telling = [partner[y] for first, last in template.telling for y in range(first, last + 1)] or [*partner.values()]
+        if not all(covered[place] for place in telling):
+            for place in partner.values():
+                covered[place] = 1
+            notices.append({"license": template.license, "coverage": len(partner) / len(template.words), "first": min(partner.values()), "last": max(partner.values())})
+    return sorted(notices, key=lambda one: (one["first"], one["license"]))
 
 
-def _scan(batches: Iterator[pa.RecordBatch], templates: dict[str, str], coverage: float) -> Iterator[pa.RecordBatch]:
-    names = list(templates)
-    hashes, ends = word_hashes(pa.array([templates[name] for name in names]), PUNCTUATION)
-    patterns = [hashes[start:stop] for start, stop in zip(ends, ends[1:])]
+def _scan(batches: Iterator[pa.RecordBatch], wordings: list[tuple[str, str]], coverage: float) -> Iterator[pa.RecordBatch]:
+    known, templates = _templates(wordings)
+    needed = [np.unique(np.concatenate([template.words[first:last + 1] for first, last in template.telling] or [template.words[:0]])) for template in templates]
     for batch in batches:
         for start, stop in chunks(batch.column(1)):
-            words, ends = word_hashes(batch.column(1).slice(start, stop - start), PUNCTUATION)
-            found: list[list[dict]] = [[] for _ in range(stop - start)]
-            for name, pattern in zip(names, patterns):
-                known = np.isin(words, pattern)
-                # Texts with too few of the template's words hold no notice.
-                total = np.concatenate([[0], np.cumsum(known)])
-                for text in np.flatnonzero(np.diff(total[ends]) >= max(1, LEAST_SHARED * len(pattern))):
-                    own = words[ends[text]:ends[text + 1]]
-                    for at in _stretches(known[ends[text]:ends[text + 1]], len(pattern)):
-                        left, right = max(0, at - len(pattern) // 4), at + len(pattern) + len(pattern) // 4 + 1
-                        pairs = aligned(own[left:right].tolist(), pattern.tolist())
-                        if pairs and len(pairs) >= coverage * len(pattern):
-                            found[text].append({"license": name, "coverage": len(pairs) / len(pattern), "first": left + pairs[0][0], "last": left + pairs[-1][0]})
+            hashes, ends = word_hashes(batch.column(1).slice(start, stop - start), PUNCTUATION)
+            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            words = np.where(known[at] == hashes, at, -1)
+            # Only texts with all telling words of a template can hold its notice.
+            present = np.zeros((stop - start, len(known) + 1), dtype=bool)
+            present[np.repeat(np.arange(stop - start), np.diff(ends)), words] = True
+            possible: dict[int, list[_Template]] = {}
+            for template, telling in zip(templates, needed):
+                for text in np.flatnonzero(present[:, telling].all(axis=1) & (np.diff(ends) > 0)).tolist():
+                    possible.setdefault(text, []).append(template)
+            found = [_notices(words[ends[text]:ends[text + 1]], possible[text], coverage) if text in possible else [] for text in range(stop - start)]
             yield pa.record_batch([
                 batch.column(0).slice(start, stop - start).cast(pa.int64()),
                 pa.array(found, pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("first", pa.int32()), ("last", pa.int32())])))],
                 names=["doc_id", "licenses"])
 
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, coverage: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, wordings: list[tuple[str, str]] | None = None, coverage: float = 0.8) -> DataFrame:
     """License notices of every row of ``docs``.
 
-    Returns ``doc_id`` and ``licenses``: for each notice its template's name, the
-    covered share of the template (``coverage`` or more), and its first and last
-    word. Null, empty and other texts without a notice have an empty list.
+    ``wordings`` are pairs of a license's name and a text that states it, with the
+    telling words between ``[[`` and ``]]``; by default those of common licenses.
+    Returns ``doc_id`` and ``licenses``: for each notice, in the order of the text, its
+    license, the covered share of the wording (``coverage`` or more), and its first
+    and last word. ``BSD`` stands for a notice that breaks off before its clauses. Null,
+    empty and other texts without a notice have an empty list.
     """
-    chosen = templates or TEMPLATES
+    chosen = wordings or license_wordings()
     return docs.select("doc_id", "text").mapInArrow(lambda batches: _scan(batches, chosen, coverage), FOUND)
