@@ -7,6 +7,7 @@ read in blocks, so its size is limited by time, not by memory.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,10 +19,12 @@ from seriesmatch.llm.phrase_index import PhraseIndex
 from seriesmatch.llm.words import PUNCTUATION, chunks, word_hashes
 from seriesmatch.llm.workspace import row_key, saved, without_rows
 
-# Benchmark items looked up in one job.
+# Benchmark items, and characters of their texts, looked up in one job; a longer item comes alone.
 BLOCK_ITEMS = 20_000
+BLOCK_CHARS = 20_000_000
 HITS = "doc_id long, n_words long, text_key long, spans array<struct<first:int,last:int>>, items array<string>"
 _SLOTS = 1 << 20
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 class Phrases:
@@ -130,7 +133,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13)
     null ids). Rows that repeat a document become one row.
     """
     spark = docs.sparkSession
-    found, block = [], []
+    found, block, held = [], [], 0
 
     def look_up() -> None:
         phrases = spark.sparkContext.broadcast(Phrases([row[0] for row in block], [row[1] for row in block], window))
@@ -138,9 +141,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13)
         block.clear()
 
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        block.append(row)
-        if len(block) == BLOCK_ITEMS:
+        size = len(row["text"] or "")
+        if len(block) == BLOCK_ITEMS or block and held + size > BLOCK_CHARS:
             look_up()
+            held = 0
+        block.append(row)
+        held += size
     if block or not found:
         look_up()
     together = found[0]
@@ -154,7 +160,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13)
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share: int = 20) -> DataFrame:
     """Judge each document: contaminated if at least one word in ``share`` belongs to benchmark passages.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit`` (words in passages), ``items`` and ``contaminated``.
+    Returns ``doc_id``, ``n_words``, ``n_hit`` (words in passages), ``items``, ``spans`` and ``contaminated``.
     """
     # Sorted stretches: each adds what lies beyond the furthest word counted so far.
     covered = F.aggregate(
@@ -164,11 +170,49 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, share
             F.greatest(done["at"], span["last"]).alias("at")),
         lambda done: done["n"])
     return benchmark_passages(docs, benchmark, window).select(
-        "doc_id", "n_words", covered.alias("n_hit"), "items") \
+        "doc_id", "n_words", covered.alias("n_hit"), "items", "spans") \
         .withColumn("contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words")))
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without contaminated rows, in its own columns."""
-    judged = contamination(docs.select(row_key().alias("doc_id"), "text"), benchmark)
-    return without_rows(docs, judged.where("contaminated").select(F.col("doc_id").alias("row_key")))
+def without_passages(text: str, spans: list[dict], least: int) -> str:
+    """``text`` without the stretches of ``least`` covered words or more, each up to the next word."""
+    stretches: list[list[int]] = []
+    for first, last in sorted((span["first"], span["last"]) for span in spans):
+        if stretches and first <= stretches[-1][1] + 1:
+            stretches[-1][1] = max(stretches[-1][1], last)
+        else:
+            stretches.append([first, last])
+    starts = [match.start() for match in _WORD.finditer(text)] + [len(text)]
+    kept, at = [], 0
+    for first, last in stretches:
+        if last - first + 1 >= least:
+            kept.append(text[at:starts[first]])
+            at = starts[last + 1]
+    return "".join(kept) + text[at:]
+
+
+def _cut(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch([batch.column(0), pa.array(
+            [without_passages(text, spans, least) for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())], pa.string())],
+            names=["row_key", "cut_text"])
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
+    """``docs`` without contaminated rows, and without the benchmark passages in the others.
+
+    Rows that stay lose every stretch of ``window`` or more benchmark words; ``n_chars``
+    (if present) is then counted anew. Shorter items standing alone are left, since they
+    may be everyday phrases. All other rows and columns stay as they are.
+    """
+    judged = contamination(docs.select(row_key().alias("doc_id"), "text"), benchmark, window)
+    hits = saved(judged.where("n_hit > 0").select(F.col("doc_id").alias("row_key"), "spans", "contaminated"), "contaminated")
+    mixed = hits.where("NOT contaminated")
+    texts = docs.select(row_key().alias("_key"), "text").join(mixed, F.col("_key") == F.col("row_key")).select("row_key", "text", "spans").dropDuplicates(["row_key"])
+    cut = saved(texts.mapInArrow(lambda batches: _cut(batches, window), "row_key long, cut_text string"), "cut-texts")
+    kept = without_rows(docs, hits.where("contaminated"))
+    changed = {"text": F.coalesce(cut["cut_text"], kept["text"])}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.coalesce(F.char_length(cut["cut_text"]), kept["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return kept.join(cut, F.xxhash64(kept["doc_id"], kept["text"]) == cut["row_key"], "left") \
+        .select(*[changed[name].alias(name) if name in changed else kept[name] for name in docs.columns])
