@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seriesmatch.operators import clean
+from seriesmatch.operators.bursts import bursts
 from seriesmatch.operators.calendar import DEFAULT_CALENDAR
 from seriesmatch.plans import preparation as prep
 from seriesmatch.sources.storage import save_table
 from seriesmatch.sources.tables import read_pageviews, read_quotes
 
 PAGE_ENDING = "_(company)"
+# Calendar days from the start of a burst to the price it is judged by.
+HORIZONS = (1, 5, 20)
 
 
 def company_pages(stocks: DataFrame, articles: DataFrame) -> DataFrame:
@@ -49,3 +53,42 @@ def company_page_following(spark: SparkSession, tables_dir: str) -> DataFrame:
     lengths = F.col("price_norm") * F.col("view_norm")
     return links.join(products, ["stock", "article"], "left").join(price_norms, "stock", "left").join(view_norms, "article", "left") \
         .select("stock", "article", F.when(lengths > 0, F.col("product") / lengths).alias("cos_sim"))
+
+
+def moves_after(events: DataFrame, prices: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """``events`` with ``horizon``, ``move`` and ``market_move``: price changes after each event, one row per horizon.
+
+    ``events`` has ``stock`` and ``first_day``, ``prices`` one positive ``price`` for each
+    ``stock`` and ``day``. A move leads from the price on the day before ``first_day`` to
+    the one ``horizon`` days after it; a day without a price has the latest earlier one,
+    but none before a stock's first or after its last. ``market_move`` is the mean over
+    all stocks of the market, which a key names before its second underscore. Days asked
+    for are sorted in among each stock's prices, so no price is compared with another.
+    """
+    market = F.substring_index("stock", "_", 2).alias("market")
+    asked_days = events.select(market, "first_day").distinct()
+    stocks = prices.select("stock").distinct().where(F.size(F.split("stock", "_", 3)) == 3).select("stock", market)
+    offsets = F.explode(F.array(*map(F.lit, (-1, *horizons)))).alias("offset")
+    asked = stocks.join(asked_days, "market").select("stock", "market", "first_day", offsets) \
+        .select("*", F.date_add("first_day", F.col("offset")).alias("day"))
+    known = F.last("price", ignorenulls=True).over(Window.partitionBy("stock").orderBy("day"))
+    end = F.max(F.when(F.col("price").isNotNull(), F.col("day"))).over(Window.partitionBy("stock"))
+    answered = asked.unionByName(prices.select("stock", "day", "price"), allowMissingColumns=True) \
+        .select("stock", "market", "first_day", "offset", F.when(F.col("day") <= end, known).alias("price")).where("offset IS NOT NULL")
+    at = {offset: F.max(F.when(F.col("offset") == offset, F.col("price"))) for offset in (-1, *horizons)}
+    moves = F.array(*(F.struct(F.lit(h).alias("horizon"), (at[h] / at[-1] - 1).alias("move")) for h in horizons))
+    by_stock = save_table(answered.groupBy("stock", "market", "first_day").agg(moves.alias("moves")).select(
+        "stock", "market", "first_day", F.inline("moves")), "price-moves")
+    by_market = by_stock.groupBy("market", "first_day", "horizon").agg(F.avg("move").alias("market_move"))
+    return events.select("*", market, F.explode(F.array(*map(F.lit, horizons))).alias("horizon")) \
+        .join(by_stock.drop("market"), ["stock", "first_day", "horizon"], "left").join(by_market, ["market", "first_day", "horizon"], "left") \
+        .select(*events.columns, "horizon", "move", "market_move")
+
+
+def price_moves_after_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a company's share price moves after a burst of interest in its page, next to the rest of its market."""
+    quotes, views = read_quotes(spark, tables_dir), read_pageviews(spark, tables_dir)
+    links = save_table(company_pages(quotes, views), "company-pages")
+    spells = bursts(clean.daily_views(views.join(links.select("article").distinct(), "article", "left_semi")))
+    events = save_table(links.join(spells, "article").select("stock", "article", "first_day"), "company-bursts")
+    return moves_after(events, clean.daily_prices(quotes).where("price > 0 AND price < double('infinity')"))
