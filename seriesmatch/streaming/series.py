@@ -1,220 +1,163 @@
-"""Streaming intake of quotes and incremental upkeep of prepared series and matches.
-
-* ``stream_quote_intake``: distinct valid quote lines appended batch by batch
-  (an anti-join against the lines already kept for the same stocks), invalid
-  lines quarantined with their reason.
-* ``incremental_price_series_upsert`` / ``incremental_view_series_upsert``:
-  each batch stores its new distinct lines, re-selects the first keys, and
-  recomputes the series of only the keys it touched (new data, newly
-  selected); keys that left the selection lose their rows. The stored
-  series table is small by construction (keys x 1,000 positions) and is
-  written copy-on-write as a new version per batch: the untouched rows of
-  the previous version plus the recomputed ones.
-* ``stream_match_refresh``: after each series batch, matches that involve a
-  changed series are dropped and rescored -- the tiled search skips every
-  tile without a changed series and emits only triples that involve one.
-
-Each batch writes into its own epoch partition or version folder, so a
-batch re-run after a stop rewrites the same output, and the streams'
-checkpoints resume at the first batch not yet committed.
+"""Streaming intake of quotes, and prepared series and matches that follow the raw data.
+
+* ``stream_quote_intake``: distinct valid quote lines, and a quarantine of the others.
+* ``incremental_price_series_upsert``: the prepared price series. A batch adds its daily prices and
+  interpolates anew the parts of the table in which a stock changed.
+* ``incremental_view_series_upsert``: the prepared view series, split by month. A batch counts anew the
+  months it brings rows for; all of them only if the selection of pages changed.
+* ``stream_match_refresh``: both, and the matches of each batch's changed series.
+
+Only rows of selected keys are kept. The first n keys can only be pushed out by
+smaller ones, so a key that is not selected when it first arrives never will be.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seriesmatch.operators import search as S
-from seriesmatch.operators.clean import parse_quotes, quote_quarantine, quote_reason
-from seriesmatch.operators.selection import first_keys, keep_keys, market_filter
+from seriesmatch.operators.calendar import DEFAULT_CALENDAR as CALENDAR
+from seriesmatch.operators.clean import parse_quotes, quote_quarantine, valid_quotes, window_rows, with_position
+from seriesmatch.operators.fill import interpolate
+from seriesmatch.operators.selection import distinct_keys, first_keys, keep_keys, market_filter
 from seriesmatch.operators.tile_kernel import Emit
 from seriesmatch.operators.vectors import to_vectors
 from seriesmatch.plans import preparation as prep
 from seriesmatch.sources.tables import PAGEVIEWS_SCHEMA, QUOTES_SCHEMA
-from seriesmatch.streaming.ledger import null_safe_anti, read_epochs, run_available, write_epoch
+from seriesmatch.streaming.ledger import append_new, parts_of, read_epochs, read_parts, replace_parts, run_available, write_epoch
+from seriesmatch.streaming.views import ROW_COLS, counted_views, read_stream
 
-CLEAN_SCHEMA = T.StructType(
-    [T.StructField("stock", T.StringType()), T.StructField("day", T.DateType()),
-     T.StructField("price", T.DoubleType()), T.StructField("volume", T.DoubleType())]
-)
-MATCH_SCHEMA = T.StructType(
-    [T.StructField("x", T.StringType()), T.StructField("y1", T.StringType()),
-     T.StructField("y2", T.StringType()), T.StructField("cos_sim", T.DoubleType())]
-)
+CLEAN = "stock string, day date, price double, volume double"
+STOCK_PARTS = 64
 
 
 def read_quote_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     return spark.readStream.schema(QUOTES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
-def read_view_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(PAGEVIEWS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-
-
-# ----------------------------------------------------------- quote intake
-
 def stream_quote_intake(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Distinct valid quotes (``stock, day, price, volume``) after the whole stream."""
-    clean_path = os.path.join(state_dir, "clean")
-    quarantine_path = os.path.join(state_dir, "quarantine")
+    clean = os.path.join(state_dir, "clean")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(quote_quarantine(batch), quarantine_path, epoch)
-        valid = parse_quotes(batch.where(quote_reason(batch).isNull())).distinct()
-        earlier = read_epochs(spark, clean_path, CLEAN_SCHEMA, before=epoch).join(
-            valid.select("stock").distinct(), "stock", "left_semi")
-        write_epoch(null_safe_anti(valid, earlier, ["stock", "day", "price", "volume"]), clean_path, epoch)
+        write_epoch(quote_quarantine(batch), os.path.join(state_dir, "quarantine"), epoch)
+        append_new(valid_quotes(batch).withColumn("part", F.date_format("day", "yyyyMM")), clean, epoch, CLEAN)
 
-    run_available(read_quote_stream(spark, source_dir, files_per_batch), handle,
-                  os.path.join(state_dir, "checkpoint"))
-    return read_epochs(spark, clean_path, CLEAN_SCHEMA)
+    run_available(read_quote_stream(spark, source_dir, files_per_batch), handle, os.path.join(state_dir, "checkpoint"))
+    return read_epochs(spark, clean, CLEAN, parts=["*"]).drop("epoch")
 
 
 # --------------------------------------------------------- series upkeep
 
-class _Versions:
-    """Copy-on-write versions of a bounded table: ``<path>/v=<epoch>``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path, self.schema = spark, path, schema
-
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest_before(self, epoch: int) -> DataFrame:
-        older = [v for v in self._versions() if v < epoch]
-        if not older:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, f"v={older[-1]}"))
-
-    def write(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"v={epoch}"))
-
-    def latest(self) -> DataFrame:
-        vs = self._versions()
-        if not vs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, f"v={vs[-1]}"))
-
-
-def _upsert(old: DataFrame, fresh: DataFrame, keys_now: DataFrame, touched: DataFrame, key: str) -> DataFrame:
-    """Rows of ``old`` for kept, untouched keys, plus the recomputed rows."""
-    kept = keep_keys(old, keys_now, key).join(touched, key, "left_anti")
-    return kept.unionByName(fresh)
-
-
-def _price_batch(spark: SparkSession, state_dir: str):
-    lines_path = os.path.join(state_dir, "lines")
-    series = _Versions(spark, os.path.join(state_dir, "series"), prep.PRICE_SERIES_SCHEMA)
-    raw_schema = QUOTES_SCHEMA
-
-    def handle(batch: DataFrame, epoch: int) -> set[str]:
-        market = market_filter(batch, prep.MARKET, "stock").distinct()
-        write_epoch(market, lines_path, epoch)
-        lines = read_epochs(spark, lines_path, raw_schema, upto=epoch)
-        keys_now = first_keys(lines, "stock", prep.N_SERIES)
-        old = series.latest_before(epoch)
-        keys_before = old.select("stock").distinct()
-        touched = (market.select("stock").distinct().join(keys_now, "stock", "left_semi")
-                   .unionByName(keys_now.join(keys_before, "stock", "left_anti")).distinct())
-        mine = lines.join(touched, "stock", "left_semi")
-        fresh = prep.price_series(mine, prep.MARKET, prep.N_SERIES)
-        series.write(_upsert(old, fresh, keys_now, touched, "stock"), epoch)
-        changed = touched.unionByName(keys_before.join(keys_now, "stock", "left_anti")).distinct()
-        return {r[0] for r in changed.collect()}
-
-    return handle, series
-
-
-def _view_batch(spark: SparkSession, state_dir: str):
-    rows_path = os.path.join(state_dir, "rows")
-    series = _Versions(spark, os.path.join(state_dir, "series"), prep.VIEW_SERIES_SCHEMA)
-    cols = ["article", "stamp", "views", "shard"]
-
-    def handle(batch: DataFrame, epoch: int) -> set[str]:
-        rows = batch.select(*cols).where(F.col("article").isNotNull()).distinct()
-        earlier = read_epochs(spark, rows_path, PAGEVIEWS_SCHEMA, before=epoch).join(
-            rows.select("article").distinct(), "article", "left_semi")
-        write_epoch(null_safe_anti(rows, earlier, cols), rows_path, epoch)
-        stored = read_epochs(spark, rows_path, PAGEVIEWS_SCHEMA, upto=epoch)
-        keys_now = first_keys(stored, "article", prep.N_SERIES)
-        old = series.latest_before(epoch)
-        keys_before = old.select("article").distinct()
-        touched = (rows.select("article").distinct().join(keys_now, "article", "left_semi")
-                   .unionByName(keys_now.join(keys_before, "article", "left_anti")).distinct())
-        fresh = prep.view_series(stored.join(touched, "article", "left_semi"), prep.N_SERIES)
-        series.write(_upsert(old, fresh, keys_now, touched, "article"), epoch)
-        changed = touched.unionByName(keys_before.join(keys_now, "article", "left_anti")).distinct()
-        return {r[0] for r in changed.collect()}
-
-    return handle, series
-
-
-def incremental_price_series_upsert(spark: SparkSession, source_dir: str, state_dir: str,
-                                    files_per_batch: int = 1) -> DataFrame:
+def _selection(rows: DataFrame, key: str, state_dir: str, epoch: int) -> tuple[DataFrame, DataFrame]:
+    """The selected keys after this batch, and those that it changed: with new rows, or no longer selected."""
+    spark, path, schema = rows.sparkSession, os.path.join(state_dir, "keys"), f"{key} string"
+    known = read_epochs(spark, path, schema, epoch)
+    write_epoch(first_keys(rows, key, prep.N_SERIES).join(known, key, "left_anti"), path, epoch)
+    now = first_keys(read_epochs(spark, path, schema, epoch + 1), key, prep.N_SERIES)
+    dropped = first_keys(known, key, prep.N_SERIES).join(now, key, "left_anti")
+    changes = os.path.join(state_dir, "changes")
+    write_epoch(keep_keys(distinct_keys(rows, key), now, key).unionByName(dropped), changes, epoch)
+    return now, read_epochs(spark, changes, schema).where(F.col("epoch") == epoch).drop("epoch")
+
+
+def _stock_part() -> Column:
+    return F.pmod(F.xxhash64("stock"), F.lit(STOCK_PARTS)).cast("string")
+
+
+def update_price_series(quotes: DataFrame, state_dir: str, epoch: int) -> None:
+    """Bring the price series in ``state_dir`` up to date with the quote lines of a batch."""
+    market, points = market_filter(quotes, prep.MARKET), os.path.join(state_dir, "points")
+    now, changed = _selection(market, "stock", state_dir, epoch)
+    daily = prep.observed_prices(parse_quotes(keep_keys(market, now, "stock"))).where(CALENDAR.in_padded("rn"))
+    write_epoch(daily.withColumn("part", _stock_part()), points, epoch, "part")
+    parts = parts_of(changed.withColumn("part", _stock_part()))
+    stored = read_epochs(quotes.sparkSession, points, "stock string, rn int, price double", epoch + 1, parts)
+    keys = now.where(_stock_part().isin(parts))
+    series = interpolate(stored.groupBy("stock", "rn").agg(F.max("price").alias("price")), keys, "stock", "price", CALENDAR)
+    replace_parts(series.withColumn("part", _stock_part()), os.path.join(state_dir, "series"))
+
+
+def update_view_series(views: DataFrame, state_dir: str, epoch: int) -> None:
+    """Bring the view series in ``state_dir`` up to date with the page-view rows of a batch."""
+    spark, path, schema = views.sparkSession, os.path.join(state_dir, "rows"), "article string, stamp string, views long, shard long, rn int"
+    now, _ = _selection(views, "article", state_dir, epoch)
+    month = F.date_format(CALENDAR.day("rn"), "yyyyMM")
+    rows = with_position(window_rows(keep_keys(views.select(*ROW_COLS), now, "article"), CALENDAR), CALENDAR)
+    months = append_new(rows.withColumn("part", month), path, epoch, schema)
+    before = first_keys(read_epochs(spark, os.path.join(state_dir, "keys"), "article string", epoch), "article", prep.N_SERIES)
+    if not now.join(before, "article", "left_anti").isEmpty():
+        months = parts_of(spark.range(1, CALENDAR.n + 1).select(F.col("id").cast("int").alias("rn")).withColumn("part", month))
+    stored = keep_keys(read_epochs(spark, path, schema, epoch + 1, months), now, "article")
+    series = prep.zero_filled(now, stored.groupBy("article", "rn").agg(counted_views()), CALENDAR).withColumn("part", month)
+    replace_parts(series.where(F.col("part").isin(months)), os.path.join(state_dir, "series"))
+
+
+def _series(spark: SparkSession, state_dir: str, key: str, value: str) -> DataFrame:
+    """The series kept in ``state_dir``. A part that has lost its last key is not rewritten, so keys are checked here."""
+    keys = first_keys(read_epochs(spark, os.path.join(state_dir, "keys"), f"{key} string"), key, prep.N_SERIES)
+    return keep_keys(read_parts(spark, os.path.join(state_dir, "series"), f"{key} string, rn int, {value}"), keys, key)
+
+
+def price_series(spark: SparkSession, state_dir: str) -> DataFrame:
+    return _series(spark, state_dir, "stock", "price double")
+
+
+def view_series(spark: SparkSession, state_dir: str) -> DataFrame:
+    return _series(spark, state_dir, "article", "views long")
+
+
+def incremental_price_series_upsert(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Keep the prepared price series current batch by batch; returns the final table."""
-    handle, series = _price_batch(spark, state_dir)
-    run_available(read_quote_stream(spark, source_dir, files_per_batch), lambda b, e: handle(b, e),
+    run_available(read_quote_stream(spark, source_dir, files_per_batch), lambda batch, epoch: update_price_series(batch, state_dir, epoch),
                   os.path.join(state_dir, "checkpoint"))
-    return series.latest()
+    return price_series(spark, state_dir)
 
 
-def incremental_view_series_upsert(spark: SparkSession, source_dir: str, state_dir: str,
-                                   files_per_batch: int = 1) -> DataFrame:
+def incremental_view_series_upsert(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Keep the prepared view series current batch by batch; returns the final table."""
-    handle, series = _view_batch(spark, state_dir)
-    run_available(read_view_stream(spark, source_dir, files_per_batch), lambda b, e: handle(b, e),
+    run_available(read_stream(spark, source_dir, files_per_batch), lambda batch, epoch: update_view_series(batch, state_dir, epoch),
                   os.path.join(state_dir, "checkpoint"))
-    return series.latest()
+    return view_series(spark, state_dir)
 
 
 # -------------------------------------------------------- match refresh
 
-def refresh_matches(spark: SparkSession, prices: DataFrame, views: DataFrame, old: DataFrame,
-                    changed_targets: set[str], changed_candidates: set[str], tau: float = 0.994) -> DataFrame:
-    """Matches after some series changed: untouched old rows plus rescored triples with a changed series."""
-    t = to_vectors(prices, "stock", "price").withColumnRenamed("stock", "key")
-    c = to_vectors(views, "article", "views").withColumnRenamed("article", "key")
-    ct = spark.createDataFrame([(k,) for k in sorted(changed_targets)], "key string")
-    cc = spark.createDataFrame([(k,) for k in sorted(changed_candidates)], "key string")
-    # The changed-key lists are bounded by the series tables (keys x 1,000 positions).
-    t = t.join(F.broadcast(ct.withColumn("changed", F.lit(True))), "key", "left").fillna(False, ["changed"])
-    c = c.join(F.broadcast(cc.withColumn("changed", F.lit(True))), "key", "left").fillna(False, ["changed"])
-    fresh = S.tiled_scores(spark, t, c, ("avg",), Emit("threshold", taus=(tau,), extra={"changed_only": True}),
-                           changed_col="changed").select("x", "y1", "y2", F.col("s_avg").alias("cos_sim"))
-    keep = old.join(F.broadcast(ct.withColumnRenamed("key", "x")), "x", "left_anti") \
-        .join(F.broadcast(cc.withColumnRenamed("key", "y1")), "y1", "left_anti") \
-        .join(F.broadcast(cc.withColumnRenamed("key", "y2")), "y2", "left_anti")
-    return keep.select("x", "y1", "y2", "cos_sim").unionByName(fresh)
+def _last_changes(spark: SparkSession, state_dir: str, key: str) -> DataFrame:
+    """``key, changed``: the last batch that changed each series."""
+    changes = read_epochs(spark, os.path.join(state_dir, "changes"), f"{key} string")
+    return changes.groupBy(F.col(key).alias("key")).agg(F.max("epoch").alias("changed"))
 
 
 def stream_match_refresh(spark: SparkSession, quotes_dir: str, views_dir: str, state_dir: str,
                          files_per_batch: int = 1, tau: float = 0.994) -> DataFrame:
-    """Both streams to current prepared series and a match table that follows them."""
-    price_handle, prices = _price_batch(spark, os.path.join(state_dir, "prices"))
-    view_handle, views = _view_batch(spark, os.path.join(state_dir, "views"))
-    matches = _Versions(spark, os.path.join(state_dir, "matches"), MATCH_SCHEMA)
-    def after(changed_t: set[str], changed_c: set[str]) -> None:
-        version = len(matches._versions()) + 1
-        old = matches.latest()
-        out = refresh_matches(spark, prices.latest(), views.latest(), old, changed_t, changed_c, tau)
-        matches.write(out, version)
-
-    run_available(read_quote_stream(spark, quotes_dir, files_per_batch),
-                  lambda b, e: after(price_handle(b, e), set()), os.path.join(state_dir, "prices", "checkpoint"))
-    run_available(read_view_stream(spark, views_dir, files_per_batch),
-                  lambda b, e: after(set(), view_handle(b, e)), os.path.join(state_dir, "views", "checkpoint"))
-    return matches.latest()
+    """Read both streams as one, keep both series sets current, and return the matches between them.
+
+    Each batch scores only triples with a changed series and stores their matches.
+    A stored match holds as long as none of its three series has changed since.
+    """
+    prices, pages, matches = (os.path.join(state_dir, name) for name in ("prices", "views", "matches"))
+
+    def vectors(series: DataFrame, folder: str, key: str, value: str, epoch: int) -> DataFrame:
+        last = _last_changes(spark, folder, key).select("key", (F.col("changed") == epoch).alias("changed"))
+        return to_vectors(series, key, value).withColumnRenamed(key, "key").join(last, "key")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        update_price_series(batch.where("quote IS NOT NULL").select("quote.*"), prices, epoch)
+        update_view_series(batch.where("view IS NOT NULL").select("view.*"), pages, epoch)
+        found = S.tiled_scores(
+            spark, vectors(price_series(spark, prices), prices, "stock", "price", epoch),
+            vectors(view_series(spark, pages), pages, "article", "views", epoch), ("avg",),
+            Emit("threshold", taus=(tau,), extra={"changed_only": True}), changed_col="changed")
+        write_epoch(found.withColumnRenamed("s_avg", "cos_sim"), matches, epoch)
+
+    quotes = read_quote_stream(spark, quotes_dir, files_per_batch).select(F.struct("*").alias("quote"), F.lit(None).cast(PAGEVIEWS_SCHEMA).alias("view"))
+    views = read_stream(spark, views_dir, files_per_batch).select(F.lit(None).cast(QUOTES_SCHEMA).alias("quote"), F.struct("*").alias("view"))
+    run_available(quotes.unionByName(views), handle, os.path.join(state_dir, "checkpoint"))
+    found = read_epochs(spark, matches, "x string, y1 string, y2 string, cos_sim double")
+    for column, folder, key in (("x", prices, "stock"), ("y1", pages, "article"), ("y2", pages, "article")):
+        found = found.join(_last_changes(spark, folder, key).withColumnRenamed("key", column), column).where("epoch >= changed").drop("changed")
+    return found.select("x", "y1", "y2", "cos_sim")
