@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seriesmatch.functions import vectors as V
 from seriesmatch.functions.vectors import register_sql_functions
 from seriesmatch.operators import search as S
+from seriesmatch.operators.mixing import best_mixes
 from seriesmatch.operators.tile_kernel import Emit
 from seriesmatch.operators.vectors import to_vectors
 from seriesmatch.plans import preparation as prep
@@ -125,6 +126,11 @@ def time_warped_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.nearest_when_warped(spark, *_inputs(spark, tables_dir), reach=10)
 
 
+def page_mix_per_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock explained by a mix of pages, added one by one as long as their averaged views come closer to its price."""
+    return best_mixes(*_inputs(spark, tables_dir))
+
+
 def match_holdout_check(spark: SparkSession, tables_dir: str, seen: int = 800) -> DataFrame:
     """Average-pair matches on the first ``seen`` positions, and their score on the later ones.
 
