@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seriesmatch.operators import clean
 from seriesmatch.operators.bursts import bursts
 from seriesmatch.operators.calendar import DEFAULT_CALENDAR
+from seriesmatch.operators.direction import rise_chances
 from seriesmatch.plans import preparation as prep
 from seriesmatch.sources.storage import save_table
 from seriesmatch.sources.tables import read_pageviews, read_quotes
@@ -92,3 +93,11 @@ def price_moves_after_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     spells = bursts(clean.daily_views(views.join(links.select("article").distinct(), "article", "left_semi")))
     events = save_table(links.join(spells, "article").select("stock", "article", "first_day"), "company-bursts")
     return moves_after(events, clean.daily_prices(quotes).where("price > 0 AND price < double('infinity')"))
+
+
+def price_direction_from_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each company's share price rose in each month from 2020 on, judged by its page's views, and whether it did."""
+    quotes, views = read_quotes(spark, tables_dir), read_pageviews(spark, tables_dir)
+    links = save_table(company_pages(quotes, views), "company-pages")
+    prices = clean.daily_prices(quotes.join(links.select("stock").distinct(), "stock", "left_semi")).where("price > 0 AND price < double('infinity')")
+    return rise_chances(links, prices, clean.daily_views(views.join(links.select("article").distinct(), "article", "left_semi")), "2020-01-01")
