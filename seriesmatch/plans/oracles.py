@@ -65,7 +65,7 @@ scores_{agg} AS (
   FROM {targets} t, pairs_{agg} p)"""
 
 
-def _search(agg: str, tau: float, target_filter: str = "") -> str:
+def pair_search_sql(agg: str, tau: float, target_filter: str = "") -> str:
     return f"""WITH {USABLE_STOCKS}, {USABLE_ARTICLES}, {_pairs(agg)}, {_scores(agg)}
 SELECT x, y1, y2, s AS cos_sim FROM scores_{agg} WHERE s > {tau} {target_filter}"""
 
@@ -347,11 +347,11 @@ DELIVERED_SERIES_INTAKE = (
 
 # ------------------------------------------------------------------ search
 
-AVG_PAIR_SEARCH = _search("avg", 0.994)
-MIN_PAIR_SEARCH = _search("min", 0.997)
-MAX_PAIR_SEARCH = _search("max", 0.993555)
+AVG_PAIR_SEARCH = pair_search_sql("avg", 0.994)
+MIN_PAIR_SEARCH = pair_search_sql("min", 0.997)
+MAX_PAIR_SEARCH = pair_search_sql("max", 0.993555)
 SQL_PAIR_SEARCH = MIN_PAIR_SEARCH
-MARKET_PAIR_SEARCH = _search("avg", 0.994, f"AND contains(x, {_MARKET})")
+MARKET_PAIR_SEARCH = pair_search_sql("avg", 0.994, f"AND contains(x, {_MARKET})")
 
 TRIPLE_SCORES = f"""WITH {USABLE_STOCKS}, {USABLE_ARTICLES}, {_pairs('avg')}, {_scores('avg')}
 SELECT x, y1, y2, s AS cos_sim FROM scores_avg"""
@@ -416,7 +416,7 @@ SELECT a.agg, 1000 AS k, r.s AS tau FROM aggs a LEFT JOIN ranked r ON r.agg = a.
 # -------------------------------------------------------- from raw data
 
 
-def _raw_search(agg: str, tau: float) -> str:
+def raw_search_sql(agg: str, tau: float) -> str:
     return f"""WITH
 prices AS ({PREPARE_PRICE_SERIES}),
 views AS ({PREPARE_VIEW_SERIES}),
@@ -428,9 +428,9 @@ usable_article AS (SELECT article AS key, list(CAST(views AS DOUBLE) ORDER BY rn
 SELECT x, y1, y2, s AS cos_sim FROM scores_{agg} WHERE s > {tau}"""
 
 
-RAW_TO_MATCHES = _raw_search("avg", 0.994)
-RAW_MIN_SEARCH = _raw_search("min", 0.997)
-RAW_MAX_SEARCH = _raw_search("max", 0.993555)
+RAW_TO_MATCHES = raw_search_sql("avg", 0.994)
+RAW_MIN_SEARCH = raw_search_sql("min", 0.997)
+RAW_MAX_SEARCH = raw_search_sql("max", 0.993555)
 
 
 # ------------------------------------------------- dated feeds and companies

@@ -36,24 +36,24 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
             storage.save_table(article_vectors(spark, tables_dir), "candidates"))
 
 
-def _search(spark: SparkSession, tables_dir: str, agg: str) -> DataFrame:
+def _search(spark: SparkSession, tables_dir: str, agg: str, tau: float) -> DataFrame:
     t, c = _inputs(spark, tables_dir)
-    return S.pair_search(spark, t, c, agg, SEARCH_TAUS[agg])
+    return S.pair_search(spark, t, c, agg, tau)
 
 
-def avg_pair_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stock x page pairs whose averaged views have cosine above 0.994 with the prices."""
-    return _search(spark, tables_dir, "avg")
+def avg_pair_search(spark: SparkSession, tables_dir: str, tau: float = SEARCH_TAUS["avg"]) -> DataFrame:
+    """Stock x page pairs whose averaged views have cosine above ``tau`` with the prices."""
+    return _search(spark, tables_dir, "avg", tau)
 
 
-def min_pair_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stock x page pairs whose element-wise minimum has cosine above 0.997."""
-    return _search(spark, tables_dir, "min")
+def min_pair_search(spark: SparkSession, tables_dir: str, tau: float = SEARCH_TAUS["min"]) -> DataFrame:
+    """Stock x page pairs whose element-wise minimum has cosine above ``tau``."""
+    return _search(spark, tables_dir, "min", tau)
 
 
-def max_pair_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stock x page pairs whose element-wise maximum has cosine above 0.993555."""
-    return _search(spark, tables_dir, "max")
+def max_pair_search(spark: SparkSession, tables_dir: str, tau: float = SEARCH_TAUS["max"]) -> DataFrame:
+    """Stock x page pairs whose element-wise maximum has cosine above ``tau``."""
+    return _search(spark, tables_dir, "max", tau)
 
 
 def market_pair_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,17 +303,17 @@ def _raw_search(spark: SparkSession, tables_dir: str, agg: str, tau: float) -> D
     return spark.read.parquet(out)
 
 
-def raw_to_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw quotes and page views to average-pair matches above 0.994."""
-    return _raw_search(spark, tables_dir, "avg", 0.994)
+def raw_to_matches(spark: SparkSession, tables_dir: str, tau: float = SEARCH_TAUS["avg"]) -> DataFrame:
+    """Raw quotes and page views to average-pair matches above ``tau``."""
+    return _raw_search(spark, tables_dir, "avg", tau)
 
 
-def raw_min_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw data to minimum-pair matches above 0.997."""
-    return _raw_search(spark, tables_dir, "min", 0.997)
+def raw_min_search(spark: SparkSession, tables_dir: str, tau: float = SEARCH_TAUS["min"]) -> DataFrame:
+    """Raw data to minimum-pair matches above ``tau``."""
+    return _raw_search(spark, tables_dir, "min", tau)
 
 
-def raw_max_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw data to maximum-pair matches above 0.993555."""
-    return _raw_search(spark, tables_dir, "max", 0.993555)
+def raw_max_search(spark: SparkSession, tables_dir: str, tau: float = SEARCH_TAUS["max"]) -> DataFrame:
+    """Raw data to maximum-pair matches above ``tau``."""
+    return _raw_search(spark, tables_dir, "max", tau)
 
