@@ -97,12 +97,14 @@ def pageview_reason(raw: DataFrame) -> Column:
     )
 
 
+def judged_quotes(raw: DataFrame) -> DataFrame:
+    """Every quote line as delivered, with its first failing ``reason`` or NULL."""
+    return raw.select("stock", "quote_date", "price", "volume", quote_reason(raw).alias("reason"))
+
+
 def quote_quarantine(raw: DataFrame) -> DataFrame:
     """Failing quote lines as delivered, each with its first failing reason."""
-    return (
-        raw.select("stock", "quote_date", "price", "volume", quote_reason(raw).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return judged_quotes(raw).where(F.col("reason").isNotNull())
 
 
 def pageview_quarantine(raw: DataFrame) -> DataFrame:
@@ -110,8 +112,8 @@ def pageview_quarantine(raw: DataFrame) -> DataFrame:
     return _reasons(raw, pageview_reason(raw)).where(F.col("reason").isNotNull())
 
 
-def pageview_quarantine_looked_up(raw: DataFrame) -> DataFrame:
-    """``pageview_quarantine`` with each distinct stamp parsed once (for large tables)."""
+def judged_pageviews(raw: DataFrame) -> DataFrame:
+    """Every page-view row as delivered, with its first failing ``reason`` or NULL; each distinct stamp is parsed once."""
     dated = with_stamp_day(raw)
     reason = _first_reason(
         [
@@ -121,7 +123,7 @@ def pageview_quarantine_looked_up(raw: DataFrame) -> DataFrame:
             (F.col("views") < 0, "bad_views"),
         ]
     )
-    return _reasons(dated, reason).where(F.col("reason").isNotNull())
+    return _reasons(dated, reason)
 
 
 def _reasons(df: DataFrame, reason: Column) -> DataFrame:

@@ -8,7 +8,6 @@
 * ``interpolate``: linear interpolation with edge fill, computed from the
   observations alone -- each observation looks at the next one (``lead``)
   and emits the positions up to it -- so no grid has to be windowed.
-* ``zero_fill``: counts on every calendar day, missing days as zero.
 """
 
 from __future__ import annotations
@@ -92,9 +91,3 @@ def interpolate(obs: DataFrame, keys: DataFrame, key: str, value: str, cal: Cale
         key, F.explode(F.sequence(F.lit(1), F.lit(cal.n))).alias("rn"), F.lit(None).cast(filled.schema[value].dataType).alias(value)
     )
     return filled.unionByName(nulls)
-
-
-def zero_fill(keys: DataFrame, obs: DataFrame, key: str, value: str, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """``key, rn, value`` on positions 1..n, a missing day counting as 0."""
-    aligned = align(keys, obs, key, value, cal, padded=False)
-    return aligned.select(key, "rn", F.coalesce(F.col(value), F.lit(0)).cast(obs.schema[value].dataType).alias(value))

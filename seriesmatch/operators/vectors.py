@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmatch.functions.vectors import norm
-
 N_POSITIONS = 1000
 
 
@@ -57,10 +55,6 @@ def to_vectors(df: DataFrame, key: str, value: str, out: str = "vector", n: int
     )
 
 
-def with_norm(vectors: DataFrame, vec: str = "vector", out: str = "norm") -> DataFrame:
-    return vectors.withColumn(out, norm(vec))
-
-
 def prefix_vectors(vectors: DataFrame, key: str, vec: str, out: str = "prefix") -> DataFrame:
     """``key, rn, out`` with the vector's first ``rn`` values, for every position."""
     return vectors.select(

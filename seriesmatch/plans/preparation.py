@@ -37,6 +37,18 @@ VIEW_SERIES_SCHEMA = T.StructType(
 )
 
 
+def set_aside(judged: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that passed every check, ready for preparation, and the others with their ``reason``.
+
+    Both are written in one pass over ``judged``, whose ``reason`` is NULL for rows that pass.
+    """
+    spark = judged.sparkSession
+    path = storage.output_dir(spark, "quarantine", table)
+    judged.withColumn("passed", F.col("reason").isNull()).write.partitionBy("passed").parquet(path)
+    rows = spark.read.schema(T.StructType([*judged.schema.fields, T.StructField("passed", T.BooleanType())])).parquet(path)
+    return rows.where("passed").drop("passed", "reason"), rows.where("NOT passed").drop("passed")
+
+
 # ------------------------------------------------------------------ prices
 
 def first_market_stocks(raw_quotes: DataFrame, market: str = MARKET, n: int = N_SERIES,
@@ -54,7 +66,7 @@ def observed_prices(parsed: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> Data
 def market_observations(raw_quotes: DataFrame, market: str = MARKET, n: int = N_SERIES,
                         cal: Calendar = DEFAULT_CALENDAR) -> tuple[DataFrame, DataFrame]:
     """(first stocks, their observed prices on the padded calendar)."""
-    keys = first_market_stocks(raw_quotes, market, n)
+    keys = storage.save_table(first_market_stocks(raw_quotes, market, n), "first-stocks")
     kept = keep_keys(market_filter(raw_quotes, market, "stock"), keys, "stock")
     obs = observed_prices(dedupe_quotes(kept), cal).where(cal.in_padded("rn"))
     return keys, obs

@@ -74,17 +74,13 @@ def dedupe_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quote_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failing quote lines with reasons, written to the quarantine folder and read back."""
-    path = storage.output_dir(spark, "quarantine", tables_dir, "quotes")
-    storage.write_parquet(clean.quote_quarantine(read_quotes(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    """Failing quote lines with reasons; the passing ones are kept beside them for preparation."""
+    return prep.set_aside(clean.judged_quotes(read_quotes(spark, tables_dir)), "quotes")[1]
 
 
 def pageview_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failing page-view rows with reasons, written to the quarantine folder and read back."""
-    path = storage.output_dir(spark, "quarantine", tables_dir, "pageviews")
-    storage.write_parquet(clean.pageview_quarantine_looked_up(read_pageviews(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    """Failing page-view rows with reasons; the passing ones are kept beside them for preparation."""
+    return prep.set_aside(clean.judged_pageviews(read_pageviews(spark, tables_dir)), "pageviews")[1]
 
 
 def quote_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
