@@ -7,6 +7,7 @@ from statistics import mean
 
 import pytest
 
+from seriesmatch.plans import companies
 from seriesmatch.plans.companies import HORIZONS, moves_after, price_moves_after_bursts
 
 START = dt.date(2020, 1, 1)
@@ -38,6 +39,17 @@ def test_moves_equal_a_plain_version(spark):
         assert (row.move, row.market_move) == pytest.approx(expected[tuple(row[:4])])
 
 
+def test_asked_days_are_not_moved_with_the_prices(spark):
+    """Prices are looked up where they are: no union of prices and asked days is sorted."""
+    prices = spark.createDataFrame([("A_x_One", START, 1.0), ("A_x_One", START + dt.timedelta(3), 2.0)], "stock string, day date, price double")
+    events = spark.createDataFrame([("A_x_One", "page", START + dt.timedelta(1))], "stock string, article string, first_day date")
+    saved = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(companies, "save_table", lambda df, job: saved.append(df) or df)
+        assert [row.move for row in moves_after(events, prices).orderBy("horizon").collect()] == [0.0, None, None]
+    assert "Union" not in saved[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_every_burst_has_each_horizon_once(spark, data_dir, scale):
     found = price_moves_after_bursts(spark, os.path.join(data_dir, scale)).toPandas()
