@@ -9,7 +9,7 @@ from seriesmatch.operators.clean import daily_views, quote_quarantine, valid_quo
 from seriesmatch.operators.vectors import to_vectors
 from seriesmatch.plans import preparation
 from seriesmatch.sources.tables import PAGEVIEWS_SCHEMA, QUOTES_SCHEMA
-from seriesmatch.streaming import series, views
+from seriesmatch.streaming import ledger, series, views
 from tests.compare import compare
 
 MARKET = preparation.MARKET
@@ -100,3 +100,10 @@ def test_matches(spark, tmp_path, quotes, pageviews, few_series):
     stocks = to_vectors(preparation.price_series(quotes, n=3), "stock", "price").withColumnRenamed("stock", "key")
     articles = to_vectors(preparation.view_series(pageviews, n=3), "article", "views").withColumnRenamed("article", "key")
     same(got, search.pair_search(spark, stocks, articles, "avg", 0.01))
+
+
+def test_batches_are_not_held_in_memory(spark, tmp_path):
+    deliver(spark, VIEWS[0], PAGEVIEWS_SCHEMA, tmp_path / "in")
+    held = []
+    ledger.run_available(views.read_stream(spark, str(tmp_path / "in")), lambda batch, epoch: held.append(batch.storageLevel.useMemory), str(tmp_path / "state"))
+    assert held == [False]
