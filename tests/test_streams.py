@@ -102,6 +102,12 @@ def test_matches(spark, tmp_path, quotes, pageviews, few_series):
     same(got, search.pair_search(spark, stocks, articles, "avg", 0.01))
 
 
+def test_each_stamp_is_parsed_once(pageviews):
+    dated = views.with_time(pageviews, views.stamp_day("stamp"), "day")
+    assert dated._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    assert dated.count() == pageviews.where(views.stamp_day("stamp").isNotNull()).count() > 0
+
+
 def test_batches_are_not_held_in_memory(spark, tmp_path):
     deliver(spark, VIEWS[0], PAGEVIEWS_SCHEMA, tmp_path / "in")
     held = []
