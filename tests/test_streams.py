@@ -113,3 +113,20 @@ def test_batches_are_not_held_in_memory(spark, tmp_path):
     held = []
     ledger.run_available(views.read_stream(spark, str(tmp_path / "in")), lambda batch, epoch: held.append(batch.storageLevel.useMemory), str(tmp_path / "state"))
     assert held == [False]
+
+
+def test_a_stream_without_new_rows_costs_no_update(spark, tmp_path, pageviews, few_series):
+    """Two streams read as one bring batches with rows of one of them only."""
+    state = str(tmp_path / "state")
+    series.update_view_series(pageviews, state, 0)
+    before = {path: path.stat().st_mtime_ns for path in (tmp_path / "state" / "series").rglob("*.parquet")}
+    series.update_view_series(pageviews.where("false"), state, 1)
+    assert before == {path: path.stat().st_mtime_ns for path in (tmp_path / "state" / "series").rglob("*.parquet")}
+    assert not list((tmp_path / "state" / "rows").rglob("epoch=1"))
+    same(series.view_series(spark, state), preparation.view_series(pageviews, n=3))
+
+
+def test_a_table_not_yet_stored_is_planned_as_empty(spark, tmp_path):
+    stored = ledger.read_epochs(spark, str(tmp_path / "none"), "article string, views long")
+    assert stored.dtypes == [("article", "string"), ("views", "bigint"), ("epoch", "bigint")]
+    assert "<empty>" in stored._jdf.queryExecution().optimizedPlan().toString()
