@@ -130,3 +130,18 @@ def test_a_table_not_yet_stored_is_planned_as_empty(spark, tmp_path):
     stored = ledger.read_epochs(spark, str(tmp_path / "none"), "article string, views long")
     assert stored.dtypes == [("article", "string"), ("views", "bigint"), ("epoch", "bigint")]
     assert "<empty>" in stored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_closed_days_keep_no_more_state_partitions_than_tasks(spark, tmp_path):
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(setting)
+    for rows in VIEWS[0][:1], [("p", "2020120400", 2, 1)]:
+        deliver(spark, rows, PAGEVIEWS_SCHEMA, tmp_path / "in")
+    spark.conf.set(setting, str(2 * cores))
+    try:
+        found = views.closed_daily_views(spark, str(tmp_path / "in"), str(tmp_path / "state")).select("article", "views").collect()
+        assert spark.conf.get(setting) == str(2 * cores)
+    finally:
+        spark.conf.set(setting, before)
+    assert [tuple(row) for row in found] == [("p", 5)]
+    assert len([path for path in (tmp_path / "state" / "checkpoint" / "state" / "0").iterdir() if path.name.isdigit()]) <= cores
